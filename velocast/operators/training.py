@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocast.functions.numeric import clipped, linear_score, stable_sigmoid
+from velocast.functions.numeric import EPSILON, linear_score
 
 INTERCEPT = "intercept"
 
@@ -82,43 +82,66 @@ def fit_logistic_gd(
     fit_intercept: bool = True,
     log_every: int = 50,
     initial_weights: dict[str, float] | None = None,
+    rows_per_block: int = 1_000_000,
 ) -> LinearModel:
     """Full-batch gradient descent on the L2-penalized mean log loss, for a fixed budget.
 
-    Each epoch is one distributed aggregation over the persisted training table that
-    returns only the gradient (and the loss terms) to the driver:
-    ``dw = X'err / n + w / (C n)``, ``db = mean(err)``, ``w -= lr dw``, ``b -= lr db``.
-    Every ``log_every`` epochs the penalized loss is recorded from that epoch's pre-update
-    probabilities and post-update weights.  Each epoch builds a fresh plan from literal
-    weights, so the plan never grows with the number of epochs.
+    Each epoch: ``p = sigmoid(Xw + b)``, ``err = p - y``,
+    ``w -= lr * (X'err / n + w / (C n))`` and ``b -= lr * mean(err)`` (bias unpenalized,
+    no early stop).  Every ``log_every`` epochs the penalized loss is recorded from that
+    epoch's pre-update probabilities and post-update weights.
+
+    The training rows are cached once as one float matrix per partition; an epoch is one
+    tree-reduce of per-partition gradient sums (the pattern MLlib's own solvers use), so
+    only a vector of ``len(features) + 3`` numbers reaches the driver, and a fresh
+    plan is not compiled for every epoch.  Lost cached blocks are rebuilt from lineage.
     """
-    cols = [F.col(f).cast("double").alias(f) for f in features]
-    data = train.select(*cols, F.col(label).cast("double").alias("_y")).persist(StorageLevel.MEMORY_AND_DISK)
+    import numpy as np
+
+    eps = EPSILON
+
+    # Closures, not module functions, so executors receive them by value and need no
+    # access to this package.
+    def to_block(rows):
+        m = np.array([tuple(r) for r in rows], dtype=float)
+        return [m] if len(m) else []
+
+    def epoch_terms(block, w, b):
+        x, y = block[:, :-1], block[:, -1]
+        z = x @ w + b
+        e = np.exp(-np.abs(z))
+        p = np.where(z >= 0, 1.0 / (1.0 + e), e / (1.0 + e))
+        err = p - y
+        q = np.clip(p, eps, 1.0 - eps)
+        ll = float(np.sum(y * np.log(q) + (1.0 - y) * np.log(1.0 - q)))
+        return np.concatenate([x.T @ err, [err.sum(), ll, float(len(y))]])
+
+    cols = [F.col(f).cast("double") for f in features]
+    rows = train.select(*cols, F.col(label).cast("double"))
+    # About one block per million rows: every epoch is a job, and its fixed cost grows
+    # with the number of tasks, while large inputs keep their parallelism.
+    n_rows = rows.count()
+    rdd = rows.rdd
+    parts = max(1, min(rdd.getNumPartitions(), -(-n_rows // rows_per_block)))
+    blocks = rdd.coalesce(parts).mapPartitions(to_block).persist(StorageLevel.MEMORY_AND_DISK)
+    depth = 2 if parts > 16 else 1
     try:
-        n = data.count()
-        w = dict(initial_weights or {f: 0.0 for f in features})
+        w = np.array([float((initial_weights or {}).get(f, 0.0)) for f in features])
         b = 0.0
+        k = len(features)
         history: list[tuple[int, float]] = []
         for epoch in range(epochs):
-            p = stable_sigmoid(linear_score(w, b))
-            err = p - F.col("_y")
-            q = clipped(p)
-            ce = F.col("_y") * F.log(q) + (F.lit(1.0) - F.col("_y")) * F.log(F.lit(1.0) - q)
-            row = data.agg(
-                *[F.sum(err * F.col(f)).alias(f"g{i}") for i, f in enumerate(features)],
-                F.sum(err).alias("gb"),
-                F.sum(ce).alias("ce"),
-            ).first()
-            for i, f in enumerate(features):
-                w[f] -= learning_rate * (row[f"g{i}"] / n + w[f] / (c * n))
+            terms = blocks.map(lambda m, w=w, b=b: epoch_terms(m, w, b))
+            g = terms.treeReduce(np.add, depth=2) if depth == 2 else terms.reduce(np.add)
+            n = g[k + 2]
+            w = w - learning_rate * (g[:k] / n + w / (c * n))
             if fit_intercept:
-                b -= learning_rate * (row["gb"] / n)
+                b = b - learning_rate * (g[k] / n)
             if log_every and epoch % log_every == 0:
-                penalty = sum(v * v for v in w.values()) / (2.0 * c * n)
-                history.append((epoch, -row["ce"] / n + penalty))
-        return LinearModel(w, b, history)
+                history.append((epoch, float(-g[k + 1] / n + np.dot(w, w) / (2.0 * c * n))))
+        return LinearModel(dict(zip(features, w.tolist())), float(b), history)
     finally:
-        data.unpersist()
+        blocks.unpersist()
 
 
 def regression_metrics(scored: DataFrame, label: str, prediction: str) -> DataFrame:
@@ -142,3 +165,15 @@ def fit_least_squares(train: DataFrame, features: list[str], label: str) -> Line
     ).fit(data)
     return LinearModel(dict(zip(assembler.getInputCols(), model.coefficients.toArray().tolist())), float(model.intercept))
 
+
+
+def rank_coefficients(coefficients: DataFrame) -> DataFrame:
+    """Features by signed coefficient, largest first (ties by name); intercept excluded.
+
+    The coefficient table has one row per feature, so the ranking window is tiny.
+    """
+    from pyspark.sql import Window
+
+    ranked = coefficients.where(F.col("feature") != INTERCEPT)
+    order = Window.orderBy(F.desc("coefficient"), F.asc("feature"))
+    return ranked.select("feature", "coefficient", F.row_number().over(order).cast("int").alias("rank"))
