@@ -26,27 +26,34 @@ def duckdb_rows(sql: str, data_dir: str, tables=INPUT_TABLES) -> tuple[list[str]
     return names, cur.fetchall()
 
 
-def _norm(v, places):
+def _key(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        r = round(v, places)
-        return 0.0 if r == 0 else r
+        return (1, "NaN" if math.isnan(v) else round(v, 4))
+    if v is None:
+        return (0, "")
     if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    return v
+        return (2, v.replace(tzinfo=None).isoformat())
+    return (3, str(v))
 
 
-def normalize(rows, places: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, places) for v in r) for r in rows)
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, dt.datetime) and isinstance(b, dt.datetime):
+        return a.replace(tzinfo=None) == b.replace(tzinfo=None)
+    return a == b
 
 
-def assert_same_rows(spark_df, sql: str, data_dir: str, places: int = 6) -> None:
-    """Spark rows equal the reference rows as multisets, doubles rounded to ``places``."""
+def assert_same_rows(spark_df, sql: str, data_dir: str) -> None:
+    """Spark rows equal the reference rows as multisets (doubles to ~1e-9 relative)."""
     names, ref = duckdb_rows(sql, data_dir)
     assert list(spark_df.columns) == names, (spark_df.columns, names)
-    got = normalize([tuple(r) for r in spark_df.collect()], places)
-    want = normalize(ref, places)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    got = sorted((tuple(r) for r in spark_df.collect()), key=lambda r: [_key(v) for v in r])
+    want = sorted(ref, key=lambda r: [_key(v) for v in r])
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for g, w in zip(got, want):
+        assert all(_close(a, b) for a, b in zip(g, w)), f"row {g} differs from {w}"

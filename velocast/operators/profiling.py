@@ -128,37 +128,53 @@ def describe_numeric(df: DataFrame, columns: list[str], approx: bool = False, ac
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation for every ordered pair over rows where both values are present.
 
-    One aggregation of co-moments per unordered pair; the matrix is symmetric by
-    construction.  Null when fewer than two pairs or either side is constant there.
+    Each row is expanded in memory to one (pair, a, b) entry per unordered pair with both
+    values present; a grouped aggregation by pair (map-side combined, so at most
+    pairs x tasks rows are shuffled) gives the co-moments.  Each unordered pair is computed
+    once and emitted in both orders, so the matrix is symmetric by construction.  Null when
+    fewer than two pairs or either side is constant there.
     """
+    pairs = [(a, columns[j]) for i, a in enumerate(columns) for j in range(i, len(columns))]
     xs = {c: nan_to_null(F.col(c).cast("double")) for c in columns}
-    aggs = []
-    pairs = []
-    for i, a in enumerate(columns):
-        for j in range(i, len(columns)):
-            b = columns[j]
-            k = len(pairs)
-            pairs.append((a, b))
-            aggs += [
-                F.regr_count(xs[a], xs[b]).alias(f"n{k}"),
-                F.regr_sxy(xs[a], xs[b]).alias(f"sxy{k}"),
-                F.regr_syy(xs[a], xs[b]).alias(f"saa{k}"),
-                F.regr_sxx(xs[a], xs[b]).alias(f"sbb{k}"),
-            ]
-    wide = df.agg(*aggs)
-    entries = []
-    for k, (a, b) in enumerate(pairs):
-        n, sxy, saa, sbb = (F.col(f"{p}{k}") for p in ("n", "sxy", "saa", "sbb"))
-        valid = (n >= 2) & (saa > 0) & (sbb > 0)
-        if a == b:
-            corr = F.when(valid, F.lit(1.0))
-        else:
-            corr = F.when(valid, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(saa * sbb))))
-        for x, y in {(a, b), (b, a)}:
-            entries.append(
-                F.struct(F.lit(x).alias("column_a"), F.lit(y).alias("column_b"), n.cast("bigint").alias("n_pairs"), corr.cast("double").alias("correlation"))
-            )
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    entries = F.array(
+        *[
+            F.struct(F.lit(k).alias("pair"), xs[a].alias("a"), xs[b].alias("b"))
+            for k, (a, b) in enumerate(pairs)
+        ]
+    )
+    long = df.select(F.explode(entries).alias("e")).select("e.*").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    moments = long.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.covar_pop("a", "b").alias("sxy"),
+        F.var_pop("a").alias("saa"),
+        F.var_pop("b").alias("sbb"),
+    )
+    names = F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y")) for a, b in pairs])
+    n, sxy, saa, sbb = (F.col(c) for c in ("n", "sxy", "saa", "sbb"))
+    valid = (n >= 2) & (saa > 0) & (sbb > 0)
+    same = names[F.col("pair")]["x"] == names[F.col("pair")]["y"]
+    corr = F.when(valid & same, F.lit(1.0)).when(
+        valid, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(saa * sbb)))
+    )
+    found = moments.select(
+        names[F.col("pair")]["x"].alias("x"), names[F.col("pair")]["y"].alias("y"), n.alias("n"), corr.alias("c")
+    )
+    # Pairs with no complete row still get a row: n_pairs 0, correlation null.
+    spine = df.sparkSession.createDataFrame(pairs, "x string, y string")
+    full = spine.join(F.broadcast(found), ["x", "y"], "left")
+    both = F.array(
+        F.struct(F.col("x").alias("column_a"), F.col("y").alias("column_b")),
+        F.struct(F.col("y").alias("column_a"), F.col("x").alias("column_b")),
+    )
+    return (
+        full.select(F.explode(F.array_distinct(both)).alias("k"), "n", "c")
+        .select(
+            "k.column_a",
+            "k.column_b",
+            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_pairs"),
+            F.col("c").cast("double").alias("correlation"),
+        )
+    )
 
 
 def _range_of(values: DataFrame, x: str) -> tuple[float | None, float | None, int, float | None]:
