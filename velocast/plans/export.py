@@ -41,8 +41,7 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
@@ -52,7 +51,8 @@ CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder: quoted text round-trips commas, quotes, line breaks and
-    non-ASCII; null is an empty field and the empty string a quoted empty field."""
+    non-ASCII; null is written as the marker ``\\N`` (so the text ``\\N`` itself is
+    reserved) and the empty string as a quoted empty field, so the two stay distinct."""
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 

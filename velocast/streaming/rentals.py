@@ -108,7 +108,14 @@ def run_hourly_demand_stream(
         .start()
     )
     query.awaitTermination()
-    return read_table(spark, result_path)
+    try:
+        return read_table(spark, result_path)
+    except FileNotFoundError:  # no rental has arrived yet
+        return spark.createDataFrame(
+            [],
+            "datetime_hour timestamp_ntz, location_id bigint, rental_count bigint, direct_rentals bigint, "
+            "registered_rentals bigint, unique_users bigint",
+        )
 
 
 def run_enriched_rentals_stream(
