@@ -6,10 +6,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from velocast.operators import demand, weather
 from velocast.operators.enrich import holiday_features as project_holidays
-from velocast.sources.readers import InvalidRows, read_input
+from velocast.session import tables_root
+from velocast.sources.tables import write_table
+from velocast.sources.readers import InvalidRows, read_csv, read_input
+from velocast.sources.schemas import INPUTS
 
 log = logging.getLogger("velocast")
 
@@ -70,9 +74,6 @@ def weather_ingest(spark: SparkSession, data_dir: str, quarantine_path: str | No
 
     Logs kept and quarantined counts.  The quarantine table holds id and the raw text.
     """
-    from velocast.session import tables_root
-    from velocast.sources.tables import write_table
-
     raw = read_input(spark, data_dir, "weather")
     counts = weather.parse_counts(raw).first()
     log.info("weather ingest: %s", counts.asDict())
@@ -88,3 +89,23 @@ def holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar entries projected to date, holiday and is_holiday = 1."""
     return project_holidays(holidays(spark, data_dir))
+
+
+def read_input_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one input table from a headed CSV file with its declared schema.
+
+    Rental times arrive as text and are parsed strictly (a bad time fails the job rather
+    than becoming null); calendar dates likewise.  Weather keeps its raw time text so the
+    weather ingest can quarantine unparseable readings.
+    """
+    declared = INPUTS[name]
+    text_fields = {"datetime", "date"}
+    as_text = StructType(
+        [StructField(f.name, StringType()) if f.name in text_fields else f for f in declared.fields]
+    )
+    raw = read_csv(spark, path, schema=as_text)
+    if name in RENTAL_LOGS:
+        raw = raw.withColumn("datetime", F.to_timestamp_ntz("datetime"))
+    elif name == "holidays":
+        raw = raw.withColumn("date", F.to_date("date", "yyyy-MM-dd"))
+    return raw.select(*[f.name for f in declared.fields])

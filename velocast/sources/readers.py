@@ -53,7 +53,13 @@ def read_csv(
     With a ``schema`` no inference pass is made; quoted fields may hold separators, quotes
     and line breaks.  ``infer=True`` asks Spark to guess types, which costs an extra scan.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     elif infer:
