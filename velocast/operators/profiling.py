@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from velocast.functions.numeric import is_missing, nan_to_null
+from velocast.operators.ordered import running_totals
 
 
 def _floating(df: DataFrame) -> set[str]:
@@ -84,44 +85,96 @@ def schema_profile(df: DataFrame, dataset: str) -> DataFrame:
     )
 
 
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> DataFrame:
+    """Linearly interpolated quantiles (position (n - 1) * q from 0) of each column, exactly.
+
+    Nothing is gathered in one task: values are unpivoted and counted per
+    (column, value), running counts come from bucketed running totals, and each wanted
+    order statistic (at most two per probability and column, a broadcast table) is matched
+    to the value whose count range holds it.  Null and NaN are skipped.
+    Output: column_name, q, value.
+    """
+    long = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c).cast("double")).alias("v")) for c in columns])
+        ).alias("e")
+    ).select("e.*").where(F.col("v").isNotNull())
+    counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    sizes = {r["column_name"]: r["n"] for r in counts.groupBy("column_name").agg(F.sum("cnt").alias("n")).collect()}
+    targets = []
+    for c, n in sizes.items():
+        for q in probs:
+            pos = (n - 1) * q
+            lo = int(pos // 1)
+            targets.append((c, float(q), lo, min(lo + 1, n - 1), pos - lo))
+    spark = df.sparkSession
+    schema = "column_name string, q double, k_lo long, k_hi long, frac double"
+    wanted = spark.createDataFrame(targets, schema)
+    ranked = running_totals(counts, "v", ["cnt"], group_cols=["column_name"])
+    # Each value covers 0-based positions [cum_cnt - cnt, cum_cnt).
+    picks = wanted.select("column_name", "q", "frac", F.explode(F.array(
+        F.struct(F.lit("lo").alias("side"), F.col("k_lo").alias("k")),
+        F.struct(F.lit("hi").alias("side"), F.col("k_hi").alias("k")),
+    )).alias("t")).select("column_name", "q", "frac", "t.side", "t.k")
+    hit = ranked.join(
+        F.broadcast(picks),
+        (ranked["column_name"] == picks["column_name"])
+        & (picks["k"] >= ranked["cum_cnt"] - ranked["cnt"])
+        & (picks["k"] < ranked["cum_cnt"]),
+        "inner",
+    ).select(picks["column_name"], "q", "frac", "side", "v")
+    lo_v = F.max(F.when(F.col("side") == "lo", F.col("v")))
+    hi_v = F.max(F.when(F.col("side") == "hi", F.col("v")))
+    return hit.groupBy("column_name", "q").agg(
+        (lo_v + F.first("frac") * (hi_v - lo_v)).alias("value")
+    )
+
+
 def describe_numeric(df: DataFrame, columns: list[str], approx: bool = False, accuracy: int = 10_000) -> DataFrame:
     """count, mean, std (sample), min, p25, p50, p75, max per column; null and NaN skipped.
 
-    Exact quartiles interpolate linearly at position (count - 1) * q; Spark's exact
-    ``percentile`` keeps a map of distinct values per column, so ``approx=True`` switches to
-    ``percentile_approx`` (a bounded sketch) for columns with very many distinct values.
+    Exact quartiles interpolate linearly at position (count - 1) * q (``exact_quantiles``,
+    fully distributed); ``approx=True`` uses ``percentile_approx`` instead, one bounded
+    sketch per column in the same pass as the other statistics.
     """
     stats = []
     for i, c in enumerate(columns):
         x = nan_to_null(F.col(c).cast("double"))
-        q = (
-            F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
-            if approx
-            else F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+        fields = [
+            F.lit(c).alias("column_name"),
+            F.count(x).alias("count"),
+            F.avg(x).alias("mean"),
+            F.stddev_samp(x).alias("std"),
+            F.min(x).alias("min"),
+            F.max(x).alias("max"),
+        ]
+        if approx:
+            fields.append(F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias("q"))
+        stats.append(F.struct(*fields).alias(f"s{i}"))
+    wide = df.agg(*stats)
+    long = wide.select(F.explode(F.array(*[F.col(f"s{i}") for i in range(len(columns))])).alias("s")).select("s.*")
+    if approx:
+        quart = long.select(
+            "column_name",
+            F.col("q")[0].cast("double").alias("p25"),
+            F.col("q")[1].cast("double").alias("p50"),
+            F.col("q")[2].cast("double").alias("p75"),
         )
-        stats.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.count(x).alias("count"),
-                F.avg(x).alias("mean"),
-                F.stddev_samp(x).alias("std"),
-                F.min(x).alias("min"),
-                q.alias("q"),
-                F.max(x).alias("max"),
-            ).alias(f"s{i}")
+    else:
+        qs = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
+        quart = qs.groupBy("column_name").agg(
+            *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(n) for q, n in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
         )
-    wide = df.agg(*stats)
-    long = wide.select(F.explode(F.array(*[F.col(f"s{i}") for i in range(len(columns))])).alias("s"))
-    return long.select(
-        "s.column_name",
-        F.col("s.count").cast("bigint").alias("count"),
-        "s.mean",
-        F.when(F.col("s.count") >= 2, F.col("s.std")).alias("std"),
-        "s.min",
-        F.col("s.q")[0].cast("double").alias("p25"),
-        F.col("s.q")[1].cast("double").alias("p50"),
-        F.col("s.q")[2].cast("double").alias("p75"),
-        "s.max",
+    return long.join(quart, "column_name", "left").select(
+        "column_name",
+        F.col("count").cast("bigint").alias("count"),
+        "mean",
+        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
+        "min",
+        "p25",
+        "p50",
+        "p75",
+        "max",
     )
 
 
