@@ -102,3 +102,25 @@ def test_kernel_density_brute_force(spark):
     want = np.exp(-(((xs[:, None] - ages[None, :]) / h) ** 2) / 2).sum(axis=1) / (n * h * math.sqrt(2 * math.pi))
     assert np.allclose([r.density for r in got], want, rtol=1e-9)
     assert got[0].x == pytest.approx(ages.min()) and got[-1].x == pytest.approx(ages.max())
+
+
+def test_factored_rollup_equals_fan_out(spark):
+    ev = spark.createDataFrame(
+        [(5, 0, dt.datetime(2012, 7, 4, 8, 5)), (3, 1, dt.datetime(2012, 7, 4, 8, 50)), (9, 0, dt.datetime(2012, 7, 4, 9, 1)),
+         (1, 1, dt.datetime(2012, 7, 5, 10, 0))],
+        "id long, rental_type_direct int, datetime timestamp_ntz",
+    ).withColumn("datetime_hour", T.floor_hour("datetime")).withColumn("location_id", F.lit(1)).withColumn("user_id", F.lit(2))
+    rd = spark.createDataFrame(
+        [(20, dt.datetime(2012, 7, 4, 8), None, 10.0), (11, dt.datetime(2012, 7, 4, 8), "rain", None),
+         (12, dt.datetime(2012, 7, 4, 8), "clear", 30.0), (13, dt.datetime(2012, 7, 5, 10), None, None)],
+        "id long, datetime_hour timestamp_ntz, conditions string, temperature_c double",
+    ).withColumns({"perceived_temperature_c": F.lit(None).cast("double"), "humidity": F.lit(1.0), "windspeed_kmh": F.lit(None).cast("double")})
+    hol = spark.createDataFrame([(2, dt.date(2012, 7, 4), "River Day"), (1, dt.date(2012, 7, 4), "Fête, régionale")],
+                                "id long, date date, holiday string")
+    enriched = enrich.enrich_events(ev, rd, hol)
+    fan = enrich.hourly_forecast_table(enriched)
+    fact = enrich.hourly_forecast_from_sides(ev, rd, hol)
+    assert sorted(fan.collect()) == sorted(fact.select(*fan.columns).collect())
+    assert enrich.join_coverage(enriched).first() == enrich.join_coverage_from_sides(ev, rd, hol).first()
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate(keys=[datetime_hour" in plan

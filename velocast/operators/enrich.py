@@ -184,3 +184,81 @@ def join_coverage(enriched: DataFrame) -> DataFrame:
         F.count_if(F.col("is_holiday") == 1).alias("holiday_rows"),
         F.count_if(F.col("is_holiday") == 0).alias("ordinary_rows"),
     )
+
+
+def _fan_out_sides(events: DataFrame, readings: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Per event hour: event counts joined to that hour's reading stats and date's entries.
+
+    The event side is one hash aggregation per hour (numeric buffers only); readings and
+    calendar entries are aggregated on their own (small) sides and broadcast.
+    """
+    ev = events.groupBy("datetime_hour").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("rental_type_direct") == 1).alias("_n_direct")
+    )
+    rd = readings.groupBy("datetime_hour").agg(
+        F.count(F.lit(1)).alias("_r"),
+        F.count_if(F.col("conditions").isNull()).alias("_r_null_conditions"),
+        F.count_if(F.col("temperature_c").isNull()).alias("_r_null_temperature"),
+        *[F.avg(m).alias(m) for m in WEATHER_MEASURES],
+        F.min_by(F.col("conditions"), F.when(F.col("conditions").isNotNull(), F.col("id"))).alias("conditions"),
+    )
+    hol = holidays.groupBy("date").agg(
+        F.count(F.lit(1)).alias("_k"),
+        F.count("holiday").alias("_k_named"),
+        F.min_by(F.col("holiday"), F.when(F.col("holiday").isNotNull(), F.col("id"))).alias("holiday"),
+    )
+    return (
+        ev.join(bounded_broadcast(rd), "datetime_hour", "left")
+        .withColumn("date", floor_day("datetime_hour"))
+        .join(bounded_broadcast(hol), "date", "left")
+        .withColumns(
+            {
+                "_rows_per_event": F.greatest(F.coalesce(F.col("_r"), F.lit(0)), F.lit(1))
+                * F.greatest(F.coalesce(F.col("_k"), F.lit(0)), F.lit(1)),
+                "_entries": F.greatest(F.coalesce(F.col("_k"), F.lit(0)), F.lit(1)),
+            }
+        )
+    )
+
+
+def hourly_forecast_from_sides(events: DataFrame, readings: DataFrame, holidays: DataFrame) -> DataFrame:
+    """``hourly_forecast_table(enrich_events(...))`` without materializing the fan-out.
+
+    Every event of an hour meets the same readings and every event of a date the same
+    calendar entries, so the enriched rows of an hour are its events times its readings
+    (at least one) times its date's entries (at least one).  Counts scale by that factor;
+    means over the fan-out equal the means over the hour's readings; the first non-null
+    conditions in (event id, source, reading id) order is that of the smallest-id reading
+    with conditions; the holiday is the name of the smallest-id entry.  The fact side
+    needs only a hash aggregation per hour.
+    """
+    s = _fan_out_sides(events, readings, holidays)
+    factor = F.col("_rows_per_event")
+    return s.select(
+        "datetime_hour",
+        (F.col("_n") * factor).cast("bigint").alias("rental_count"),
+        (F.col("_n_direct") * factor).cast("bigint").alias("direct_rentals"),
+        ((F.col("_n") - F.col("_n_direct")) * factor).cast("bigint").alias("registered_rentals"),
+        *WEATHER_MEASURES,
+        "conditions",
+        "holiday",
+        (F.coalesce(F.col("_k_named"), F.lit(0)) > 0).cast("int").alias("is_holiday"),
+    )
+
+
+def join_coverage_from_sides(events: DataFrame, readings: DataFrame, holidays: DataFrame) -> DataFrame:
+    """``join_coverage(enrich_events(...))`` computed per hour, without the fan-out."""
+    s = _fan_out_sides(events, readings, holidays)
+    has_reading = F.coalesce(F.col("_r"), F.lit(0)) > 0
+    null_conditions = F.when(has_reading, F.col("_r_null_conditions")).otherwise(F.lit(1))
+    null_temperature = F.when(has_reading, F.col("_r_null_temperature")).otherwise(F.lit(1))
+    readings_per_event = F.greatest(F.coalesce(F.col("_r"), F.lit(0)), F.lit(1))
+    total = F.sum(F.col("_n") * F.col("_rows_per_event"))
+    holiday_rows = F.sum(F.col("_n") * readings_per_event * F.coalesce(F.col("_k_named"), F.lit(0)))
+    return s.agg(
+        F.coalesce(total, F.lit(0)).cast("bigint").alias("enriched_rows"),
+        F.coalesce(F.sum(F.col("_n") * null_conditions * F.col("_entries")), F.lit(0)).cast("bigint").alias("missing_conditions"),
+        F.coalesce(F.sum(F.col("_n") * null_temperature * F.col("_entries")), F.lit(0)).cast("bigint").alias("missing_temperature"),
+        F.coalesce(holiday_rows, F.lit(0)).cast("bigint").alias("holiday_rows"),
+        F.coalesce(total - holiday_rows, F.lit(0)).cast("bigint").alias("ordinary_rows"),
+    )

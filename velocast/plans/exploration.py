@@ -86,12 +86,19 @@ def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched_events(spark, data_dir).select(*enrich.ENRICHED_COLUMNS)
 
 
+def _sides(spark: SparkSession, data_dir: str):
+    events = demand.with_hour(ingest.tagged_rentals(spark, data_dir))
+    return events, ingest.weather_readings(spark, data_dir), ingest.holidays(spark, data_dir)
+
+
 def hourly_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.hourly_forecast_table(enriched_events(spark, data_dir))
+    """Enriched events rolled up per hour, computed per hour without the event fan-out."""
+    return enrich.hourly_forecast_from_sides(*_sides(spark, data_dir))
 
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.join_coverage(enriched_events(spark, data_dir))
+    """Coverage counts of the enriched events, computed per hour without the fan-out."""
+    return enrich.join_coverage_from_sides(*_sides(spark, data_dir))
 
 
 def join_unaggregated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,11 +156,9 @@ def demand_exploration_report(spark: SparkSession, data_dir: str, output_root: s
     save("demand_by_year_month", patterns.mean_by(dense, "year", "month"))
     save("daily_totals", patterns.daily_totals(dense))
     save("weekday_hour_pivot", patterns.weekday_hour_pivot(dense))
-    enriched = enrich.enrich_events(
-        demand.with_hour(events), ingest.weather_readings(spark, data_dir), ingest.holidays(spark, data_dir)
-    )
-    save("join_coverage", enrich.join_coverage(enriched))
-    forecast = save("hourly_forecast_table", enrich.hourly_forecast_table(enriched))
+    sides = (demand.with_hour(events), ingest.weather_readings(spark, data_dir), ingest.holidays(spark, data_dir))
+    save("join_coverage", enrich.join_coverage_from_sides(*sides))
+    forecast = save("hourly_forecast_table", enrich.hourly_forecast_from_sides(*sides))
     save("conditions_value_counts", weather.conditions_value_counts(read_input(spark, data_dir, "weather")))
     save("hourly_forecast_correlations", profiling.correlation_matrix(forecast, FORECAST_CORRELATION_COLUMNS))
     save("holiday_demand_by_year", holiday_demand(forecast))
