@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from velocast.plans import export, passengers
+from velocast.plans import passengers, regression
 
 
 @pytest.fixture(scope="module")
@@ -77,5 +77,16 @@ def test_train_eval_laws(spark, pdir):
 
 
 def test_demand_regression(spark, data_root):
-    r = export.demand_regression_train_eval(spark, f"{data_root}/sf0.01").first()
+    r = regression.demand_regression_train_eval(spark, f"{data_root}/sf0.01").first()
     assert r.model == "linear" and r.train_rows > 0 and r.test_rows > 0 and r.rmse >= r.mae >= 0
+
+
+def test_demand_model_comparison(spark, data_root, tmp_path):
+    rows = {r.model: r for r in regression.demand_model_comparison(spark, f"{data_root}/sf0.001", str(tmp_path / "models")).collect()}
+    assert set(rows) == {"linear", "random_forest", "gradient_boosted_trees"}
+    assert len({(r.train_rows, r.test_rows) for r in rows.values()}) == 1
+    assert all(r.rmse >= r.mae >= 0 for r in rows.values())
+    from pyspark.ml import PipelineModel
+
+    saved = next((tmp_path / "models" / "linear").iterdir())
+    assert PipelineModel.load(str(saved)).stages[-1].numFeatures == len(regression.REGRESSION_FEATURES)

@@ -1,9 +1,8 @@
-"""CSV export of the model table and the demand regression job."""
+"""CSV export of the model table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -15,7 +14,6 @@ from pyspark.sql.types import (
 )
 
 from velocast.operators.enrich import FEATURE_COLUMNS
-from velocast.operators.training import fit_least_squares, regression_metrics
 from velocast.plans import features
 from velocast.session import scratch_path
 
@@ -67,49 +65,3 @@ def feature_csv_export(spark: SparkSession, data_dir: str, path: str | None = No
     target = path or scratch_path(spark, "feature_csv_export")
     write_csv(table, target)
     return read_csv_back(spark, target, ML_READY_SCHEMA)
-
-
-REGRESSION_FEATURES = [
-    "temperature_c",
-    "perceived_temperature_c",
-    "humidity",
-    "windspeed_kmh",
-    "is_holiday",
-    "hour_sin",
-    "hour_cos",
-    "weekday_sin",
-    "weekday_cos",
-    "month_sin",
-    "month_cos",
-    "is_weekend",
-]
-
-
-def demand_regression(table: DataFrame, cutoff: str = "2012-07-01 00:00:00") -> DataFrame:
-    """Least-squares model of rental_count; rows before ``cutoff`` train, later rows test.
-
-    Rows with a missing feature are left out.  One row of test errors.
-    """
-    rows = table.select("datetime_hour", F.col("rental_count").cast("double").alias("rental_count"), *REGRESSION_FEATURES)
-    rows = rows.dropna(subset=REGRESSION_FEATURES)
-    is_train = F.col("datetime_hour") < F.lit(cutoff).cast("timestamp_ntz")
-    train = rows.where(is_train)
-    test = rows.where(~is_train)
-    model = fit_least_squares(train, REGRESSION_FEATURES, "rental_count")
-    scored = test.withColumn("_pred", model.score())
-    metrics = regression_metrics(scored, "rental_count", "_pred")
-    n_train = train.count()
-    return metrics.select(
-        F.lit("linear").alias("model"),
-        F.lit(n_train).cast("bigint").alias("train_rows"),
-        F.col("rows").cast("bigint").alias("test_rows"),
-        "rmse",
-        "mae",
-        "r2",
-    )
-
-
-def demand_regression_train_eval(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand_regression(features.ml_ready_dataset(spark, data_dir, report=False))
-
-
