@@ -17,6 +17,9 @@ def shared_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and sc.master.startswith("local"):
+        # A local session runs every task on this machine, so a local folder is shared.
+        folder = tempfile.mkdtemp(prefix="velocast-ckpt-")
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder that all executors can reach"
