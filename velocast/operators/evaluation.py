@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from velocast.functions.numeric import cross_entropy
 from velocast.operators.ordered import running_totals
+from velocast.session import shared_dir
 
 
 def predict_label(probability: F.Column, threshold: float = 0.5, inclusive: bool = True) -> F.Column:
@@ -98,7 +99,10 @@ def roc_points(scored: DataFrame, label: str = "label", score: str = "probabilit
 
     Columns: threshold, pos, neg, cum_pos, cum_neg, rank, (next_pos, next_neg), P, N.
     """
-    counts = score_counts(scored, label, score).withColumn("one", F.lit(1))
+    # The per-score table is read by every pass of the running totals; write it once to
+    # the shared checkpoint folder instead of re-aggregating the scored rows each time.
+    shared_dir(scored.sparkSession)
+    counts = score_counts(scored, label, score).withColumn("one", F.lit(1)).checkpoint(eager=True)
     nexts = ["pos", "neg"] if next_counts else []
     ranked = running_totals(counts, "threshold", ["pos", "neg", "one"], descending=True, next_cols=nexts)
     totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()

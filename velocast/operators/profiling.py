@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from velocast.functions.numeric import is_missing, nan_to_null
 from velocast.operators.ordered import running_totals
+from velocast.session import shared_dir
 
 
 def _floating(df: DataFrame) -> set[str]:
@@ -99,7 +100,9 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> Da
             F.array(*[F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c).cast("double")).alias("v")) for c in columns])
         ).alias("e")
     ).select("e.*").where(F.col("v").isNotNull())
-    counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    # Read by several passes below: write the per-value counts once to the shared folder.
+    shared_dir(df.sparkSession)
+    counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("cnt")).checkpoint(eager=True)
     sizes = {r["column_name"]: r["n"] for r in counts.groupBy("column_name").agg(F.sum("cnt").alias("n")).collect()}
     targets = []
     for c, n in sizes.items():
