@@ -19,8 +19,8 @@ DEFAULT_RANGES = 256
 _RANGE = "_order_range"
 
 
-def _cut_points(df: DataFrame, key: str, ranges: int, group_cols: list[str]) -> list[float]:
-    """Strictly increasing cut points of ``key`` at approximate quantiles (pooled groups)."""
+def _cut_points(df: DataFrame, key: str, ranges: int) -> list[float]:
+    """Strictly increasing cut points of ``key`` at approximate quantiles (groups pooled)."""
     if ranges <= 1:
         return []
     probs = [i / ranges for i in range(1, ranges)]
@@ -29,9 +29,9 @@ def _cut_points(df: DataFrame, key: str, ranges: int, group_cols: list[str]) ->
     return cuts
 
 
-def with_order_range(df: DataFrame, key: str, ranges: int = DEFAULT_RANGES, group_cols: list[str] | None = None) -> DataFrame:
+def with_order_range(df: DataFrame, key: str, ranges: int = DEFAULT_RANGES) -> DataFrame:
     """Add ``_order_range``: a range number that grows with ``key`` (null keys are rejected)."""
-    cuts = _cut_points(df, key, ranges, group_cols or [])
+    cuts = _cut_points(df, key, ranges)
     splits = [float("-inf"), *cuts, float("inf")]
     tmp = "_order_key_double"
     bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=_RANGE, handleInvalid="error").transform(
@@ -63,20 +63,17 @@ def running_totals(
     group_cols = group_cols or []
     tie_cols = tie_cols or []
     next_cols = next_cols or []
-    ranged = with_order_range(df, key, ranges, group_cols)
+    ranged = with_order_range(df, key, ranges)
     order = [_directed(key, descending), *[_directed(t, descending) for t in tie_cols]]
     range_order = _directed(_RANGE, descending)
 
-    # Totals and first-row values per range: at most groups x ranges rows.
-    first_in_range = Window.partitionBy(*group_cols, _RANGE).orderBy(*order)
-    firsts = (
-        ranged.withColumn("_rn", F.row_number().over(first_in_range))
-        .where(F.col("_rn") == 1)
-        .select(*group_cols, _RANGE, *[F.col(c).alias(f"_first_{c}") for c in next_cols])
-    ) if next_cols else None
-    totals = ranged.groupBy(*group_cols, _RANGE).agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
-    if firsts is not None:
-        totals = totals.join(firsts, on=[*group_cols, _RANGE], how="left")
+    # Totals and first-row values per range (one aggregation): at most groups x ranges rows.
+    position = F.struct(F.col(key), *[F.col(t) for t in tie_cols])
+    first_of = F.max_by if descending else F.min_by
+    totals = ranged.groupBy(*group_cols, _RANGE).agg(
+        *[F.sum(c).alias(f"_tot_{c}") for c in sum_cols],
+        *[first_of(F.col(c), position).alias(f"_first_{c}") for c in next_cols],
+    )
     across = Window.partitionBy(*group_cols).orderBy(range_order)
     before = across.rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
