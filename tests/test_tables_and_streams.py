@@ -3,6 +3,8 @@ import os
 import tempfile
 
 
+from pyspark.sql import functions as F
+
 from velocast.plans.export import read_csv_back, write_csv
 from velocast.sources.tables import read_table, write_table
 from velocast.streaming import rentals
@@ -72,3 +74,17 @@ def test_flagship_plan_stays_in_the_jvm_and_broadcasts(spark, sf0001):
     assert "BroadcastHashJoin" in plan
     scan = features.hourly_by_location(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<datetime:timestamp_ntz,user_id:bigint,location_id:bigint>" in scan
+
+
+def test_sharded_versions_replace_only_touched_shards(spark):
+    from velocast.sources.tables import is_sharded
+
+    path = f"{tempfile.mkdtemp(prefix='velocast-test-')}/t"
+    base = spark.createDataFrame([("2011-01", 1), ("2011-02", 2), ("2011-03", 3)], "d string, v long")
+    write_table(base, path, shard=F.col("d"))
+    assert is_sharded(spark, path)
+    write_table(spark.createDataFrame([("2011-02", 20), ("2011-02", 21)], "d string, v long"), path, shard=F.col("d"))
+    assert sorted(r.v for r in read_table(spark, path).collect()) == [1, 3, 20, 21]
+    assert sorted(r.v for r in read_table(spark, path, shards=["2011-02"]).collect()) == [20, 21]
+    untouched = [p for p in os.listdir(f"{path}/table_shard=2011-01")]
+    assert len(untouched) == 1

@@ -54,6 +54,11 @@ def floor_day(ts: Column | str) -> Column:
     return _col(ts).cast("date")
 
 
+def month_key(ts: Column | str) -> Column:
+    """``yyyy-MM`` text of the calendar month of a clock time (e.g. a table shard)."""
+    return F.date_format(_col(ts), "yyyy-MM")
+
+
 def iso_weekday(ts: Column | str) -> Column:
     """ISO weekday number: Monday 1 ... Sunday 7."""
     return F.weekday(_col(ts)) + F.lit(1)

@@ -7,15 +7,10 @@ from pyspark.sql import functions as F
 
 from velocast.functions.time import floor_hour
 from velocast.operators.broadcast import bounded_broadcast
+from velocast.operators.merge import replace_groups, touched_groups
 from velocast.plans.features import build_ml_ready
-from velocast.sources.tables import read_table, write_and_reload
+from velocast.sources.tables import read_table
 
-KEYS = ["datetime_hour", "location_id"]
-
-
-def _matches(left: DataFrame, keys: DataFrame) -> F.Column:
-    """Null-safe key equality, so a null station matches its own group."""
-    return (left["datetime_hour"] == keys["_k_hour"]) & left["location_id"].eqNullSafe(keys["_k_loc"])
 
 
 def upsert_feature_table(
@@ -30,11 +25,13 @@ def upsert_feature_table(
 
     ``history`` is every tagged event so far (the arrived ones included); touched groups are
     recomputed from it in full, so late rentals for old hours are merged correctly.  Only the
-    time range of the touched hours is read from history (a pushed-down filter).  The new
-    table is committed as a new version: a stop part-way leaves the previous version in
-    force and a re-run produces the same table.
+    time range of the touched hours is read from history (a pushed-down filter).  The result
+    is committed as a new version: a stop part-way leaves the previous version in force and
+    a re-run produces the same table.  A table sharded by month (``write_table(...,
+    shard=month_key("datetime_hour"))``) gets new versions only for the months touched, so a
+    merge rewrites those months and nothing else; an unsharded table is rewritten whole.
     """
-    touched = arrived.select(floor_hour("datetime").alias("_k_hour"), F.col("location_id").alias("_k_loc")).distinct()
+    touched = touched_groups(arrived.withColumn("datetime_hour", floor_hour("datetime")))
     bounds = touched.agg(F.min("_k_hour").alias("lo"), F.max("_k_hour").alias("hi")).first()
     current = read_table(spark, table_path)
     if bounds["lo"] is None:
@@ -48,5 +45,4 @@ def upsert_feature_table(
         touched, (recent["_hour"] == touched["_k_hour"]) & recent["location_id"].eqNullSafe(touched["_k_loc"]), "left_semi"
     ).drop("_hour")
     recomputed = build_ml_ready(affected, readings, calendar)
-    kept = current.join(touched, _matches(current, touched), "left_anti")
-    return write_and_reload(kept.unionByName(recomputed), table_path)
+    return replace_groups(spark, table_path, current, touched, recomputed)

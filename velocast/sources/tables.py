@@ -4,6 +4,11 @@ A table lives in one folder.  Every write appends a complete new version as the
 ``table_version=<id>``; readers see only the newest committed version.  Replacing output
 therefore never removes files, a job stopped part-way leaves the previous version in
 force, and re-running a write simply commits another identical version.
+
+A *sharded* table (``write_table(..., shard=...)``) is laid out as
+``table_shard=<s>/table_version=<id>``: every shard carries its own versions and readers
+take the newest version of each shard.  A merge then writes new versions only for the
+shards it touches (``write_shards``), so its cost follows the change, not the table.
 """
 
 from __future__ import annotations
@@ -11,10 +16,11 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_COLUMN = "table_version"
+SHARD_COLUMN = "table_shard"
 
 
 def new_version_id() -> str:
@@ -22,22 +28,36 @@ def new_version_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_table(df: DataFrame, path: str, version: str | None = None) -> str:
+def write_table(df: DataFrame, path: str, version: str | None = None, shard: Column | None = None) -> str:
     """Commit ``df`` as the newest version of the table at ``path``; return the version id.
 
     Executors write their own files (nothing passes through the driver).  Spark's commit
-    protocol makes the version visible only once every task has finished.
+    protocol makes the version visible only once every task has finished.  With ``shard``
+    (a string expression of the rows, e.g. their date) the table is sharded and every
+    shard present in ``df`` gets this version; rows are range-partitioned by shard first so
+    each task writes few shard folders.
     """
     version = version or new_version_id()
-    (
-        df.withColumn(VERSION_COLUMN, F.lit(version))
-        .write.mode("append")
-        .partitionBy(VERSION_COLUMN)
-        .parquet(path)
-    )
+    out = df.withColumn(VERSION_COLUMN, F.lit(version))
+    parts = [VERSION_COLUMN]
+    if shard is not None:
+        value = F.coalesce(shard.cast("string"), F.lit("unassigned"))
+        out = out.withColumn(SHARD_COLUMN, value).repartitionByRange(SHARD_COLUMN)
+        parts = [SHARD_COLUMN, VERSION_COLUMN]
+    out.write.mode("append").partitionBy(*parts).parquet(path)
     return version
 
 
+def write_shards(df: DataFrame, path: str, shard: Column, version: str | None = None) -> str:
+    """Replace exactly the shards present in ``df`` by a new version (other shards stay)."""
+    return write_table(df, path, version, shard)
+
+
+def is_sharded(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` uses the sharded layout."""
+    return SHARD_COLUMN in spark.read.parquet(path).columns
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """Newest committed version id of the table at ``path`` (reads partition values only)."""
     try:
@@ -50,11 +70,44 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     return row["v"] if row else None
 
 
-def read_table(spark: SparkSession, path: str, version: str | None = None) -> DataFrame:
+def current_shards(spark: SparkSession, path: str, as_of: str | None = None) -> DataFrame:
+    """(shard, version) of the newest version of every shard, optionally as of a version.
+
+    Reads partition values only; the result has one row per shard.
+    """
+    pairs = spark.read.parquet(path).select(SHARD_COLUMN, VERSION_COLUMN).distinct()
+    if as_of is not None:
+        pairs = pairs.where(F.col(VERSION_COLUMN) <= F.lit(as_of))
+    return pairs.groupBy(SHARD_COLUMN).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
+
+
+def read_table(
+    spark: SparkSession, path: str, version: str | None = None, shards: list[str] | None = None
+) -> DataFrame:
     """Rows of one version (default: the newest) of the table at ``path``.
 
     The version filter is a partition filter, so only that version's files are scanned.
+    For a sharded table each shard contributes its newest version (as of ``version``); the
+    chosen (shard, version) pairs become a partition filter as well, and ``shards`` limits
+    the read to those shards.
     """
+    try:
+        sharded = is_sharded(spark, path)
+    except Exception as exc:  # a folder that does not exist yet has no version
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            raise FileNotFoundError(f"no committed version of the table at {path}") from exc
+        raise
+    if sharded:
+        newest = current_shards(spark, path, version)
+        if shards is not None:
+            newest = newest.where(F.col(SHARD_COLUMN).cast("string").isin(list(shards)))
+        chosen = [f"{r[SHARD_COLUMN]}/{r[VERSION_COLUMN]}" for r in newest.collect()]
+        if not chosen and shards is not None:
+            return spark.read.parquet(path).where(F.lit(False)).drop(SHARD_COLUMN, VERSION_COLUMN)
+        if not chosen:
+            raise FileNotFoundError(f"no committed version of the table at {path}")
+        key = F.concat_ws("/", F.col(SHARD_COLUMN).cast("string"), F.col(VERSION_COLUMN))
+        return spark.read.parquet(path).where(key.isin(chosen)).drop(SHARD_COLUMN, VERSION_COLUMN)
     version = version or latest_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"no committed version of the table at {path}")
@@ -65,7 +118,7 @@ def read_table(spark: SparkSession, path: str, version: str | None = None) -> Da
     )
 
 
-def write_and_reload(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a new version and return the rows read back from that version."""
-    version = write_table(df, path)
+def write_and_reload(df: DataFrame, path: str, shard: Column | None = None) -> DataFrame:
+    """Write ``df`` as a new version and return the table's rows as of that version."""
+    version = write_table(df, path, shard=shard)
     return read_table(df.sparkSession, path, version)

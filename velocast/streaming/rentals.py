@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.functions.time import floor_hour
+from velocast.functions.time import month_key, floor_hour
 from velocast.operators import demand, enrich, weather
 from velocast.operators.broadcast import bounded_broadcast
 from velocast.sources.schemas import RENTALS
-from velocast.sources.tables import read_table, write_and_reload
+from velocast.operators.merge import replace_groups, touched_months, touched_groups
+from velocast.sources.tables import read_table, write_table
 
 PARTIALS_KEYS = ["datetime_hour", "location_id", "user_id"]
 
@@ -41,10 +42,11 @@ def hourly_demand_batch(spark: SparkSession, partials_path: str, result_path: st
     """The ``foreachBatch`` function that folds one micro-batch into the hourly table.
 
     1. The batch is pre-aggregated per (hour, station, user) and appended to the partials
-       table under its batch id; a batch id already present is skipped, so replaying a
-       batch after a restart never double counts.
+       table (partitioned by month and batch id); a batch id already present is skipped, so
+       replaying a batch after a restart never double counts.
     2. The (hour, station) groups the batch touched are recomputed from all partials and
-       replace their rows in the result table (a new table version).
+       replace their rows in the result table, which is sharded by month: only the touched
+       months get new shard versions.
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -54,14 +56,14 @@ def hourly_demand_batch(spark: SparkSession, partials_path: str, result_path: st
             batch.select(floor_hour("datetime").alias("datetime_hour"), "location_id", "user_id", "rental_type_direct")
             .groupBy(*PARTIALS_KEYS)
             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("rental_type_direct") == 1).alias("n_direct"))
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .withColumns({"batch_id": F.lit(batch_id).cast("long"), "month": month_key("datetime_hour")})
         )
-        partial.write.mode("append").partitionBy("batch_id").parquet(partials_path)
+        partial.write.mode("append").partitionBy("month", "batch_id").parquet(partials_path)
         touched = bounded_broadcast(
-            spark.read.parquet(partials_path).where(F.col("batch_id") == batch_id)
-            .select(F.col("datetime_hour").alias("_k_hour"), F.col("location_id").alias("_k_loc")).distinct()
+            touched_groups(spark.read.parquet(partials_path).where(F.col("batch_id") == batch_id))
         )
-        parts = spark.read.parquet(partials_path)
+        months = touched_months(touched)
+        parts = spark.read.parquet(partials_path).where(F.col("month").cast("string").isin(months))
         match = (parts["datetime_hour"] == touched["_k_hour"]) & parts["location_id"].eqNullSafe(touched["_k_loc"])
         regrouped = (
             parts.join(touched, match, "left_semi")
@@ -77,15 +79,10 @@ def hourly_demand_batch(spark: SparkSession, partials_path: str, result_path: st
         )
         try:
             current = read_table(spark, result_path)
-            kept = current.join(
-                touched,
-                (current["datetime_hour"] == touched["_k_hour"]) & current["location_id"].eqNullSafe(touched["_k_loc"]),
-                "left_anti",
-            )
-            new = kept.unionByName(regrouped)
         except FileNotFoundError:
-            new = regrouped
-        write_and_reload(new, result_path)
+            write_table(regrouped, result_path, shard=month_key("datetime_hour"))
+            return
+        replace_groups(spark, result_path, current, touched, regrouped)
 
     return fold
 
