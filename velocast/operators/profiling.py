@@ -95,11 +95,8 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> Da
     to the value whose count range holds it.  Null and NaN are skipped.
     Output: column_name, q, value.
     """
-    long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c).cast("double")).alias("v")) for c in columns])
-        ).alias("e")
-    ).select("e.*").where(F.col("v").isNotNull())
+    values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
+    long = values.unpivot([], columns, "column_name", "v").where(F.col("v").isNotNull())
     # Read by several passes below: write the per-value counts once to the shared folder.
     shared_dir(df.sparkSession)
     counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("cnt")).checkpoint(eager=True)
@@ -184,21 +181,19 @@ def describe_numeric(df: DataFrame, columns: list[str], approx: bool = False, ac
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation for every ordered pair over rows where both values are present.
 
-    Each row is expanded in memory to one (pair, a, b) entry per unordered pair with both
-    values present; a grouped aggregation by pair (map-side combined, so at most
+    Each row is expanded in memory (``stack``) to one (pair, a, b) entry per unordered pair
+    with both values present; a grouped aggregation by pair (map-side combined, so at most
     pairs x tasks rows are shuffled) gives the co-moments.  Each unordered pair is computed
     once and emitted in both orders, so the matrix is symmetric by construction.  Null when
     fewer than two pairs or either side is constant there.
     """
     pairs = [(a, columns[j]) for i, a in enumerate(columns) for j in range(i, len(columns))]
-    xs = {c: nan_to_null(F.col(c).cast("double")) for c in columns}
-    entries = F.array(
-        *[
-            F.struct(F.lit(k).alias("pair"), xs[a].alias("a"), xs[b].alias("b"))
-            for k, (a, b) in enumerate(pairs)
-        ]
+    index = {c: i for i, c in enumerate(columns)}
+    values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(f"_v{i}") for i, c in enumerate(columns)])
+    rows = ", ".join(f"{k}, _v{index[a]}, _v{index[b]}" for k, (a, b) in enumerate(pairs))
+    long = values.selectExpr(f"stack({len(pairs)}, {rows}) as (pair, a, b)").where(
+        F.col("a").isNotNull() & F.col("b").isNotNull()
     )
-    long = df.select(F.explode(entries).alias("e")).select("e.*").where(F.col("a").isNotNull() & F.col("b").isNotNull())
     moments = long.groupBy("pair").agg(
         F.count(F.lit(1)).alias("n"),
         F.covar_pop("a", "b").alias("sxy"),
@@ -356,10 +351,8 @@ def rate_by_level(
     The features are unpivoted to (feature, level) and grouped once.  The Wilson score
     interval always contains the rate, stays inside [0, 1] and narrows as n grows.
     """
-    long = df.select(
-        F.col(target).cast("double").alias("_y"),
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("bigint").alias("level")) for f in features])).alias("_f"),
-    ).select("_f.feature", "_f.level", "_y")
+    levels = df.select(F.col(target).cast("double").alias("_y"), *[F.col(f).cast("bigint").alias(f) for f in features])
+    long = levels.unpivot(["_y"], features, "feature", "level")
     g = long.groupBy("feature", "level").agg(F.count(F.lit(1)).alias("n"), F.avg("_y").alias("p"))
     n = F.col("n").cast("double")
     z2 = F.lit(z * z)
