@@ -95,7 +95,10 @@ def daily_totals(dense: DataFrame) -> DataFrame:
 
 def weekday_hour_pivot(dense: DataFrame) -> DataFrame:
     """Seven rows per series (Monday first) with columns hour_0 ... hour_23 of mean counts."""
-    pivot = dense.groupBy("series", "weekday").pivot("hour", list(range(24))).agg(F.avg("rental_count"))
+    # One grouped aggregation with a conditional mean per hour (a pivot with known values).
+    pivot = dense.groupBy("series", "weekday").agg(
+        *[F.avg(F.when(F.col("hour") == h, F.col("rental_count"))).alias(str(h)) for h in range(24)]
+    )
     grid = dense.select("series").distinct().select(
         "series", F.explode(F.array(*[F.lit(n) for n in WEEKDAY_NAMES])).alias("weekday")
     )

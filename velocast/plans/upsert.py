@@ -37,12 +37,21 @@ def upsert_feature_table(
     if bounds["lo"] is None:
         return current
     touched = bounded_broadcast(touched)
-    window = (F.col("datetime") >= F.lit(bounds["lo"])) & (
-        F.col("datetime") < F.lit(bounds["hi"]) + F.expr("INTERVAL 1 HOUR")
+    affected = affected_history(history, touched, bounds["lo"], bounds["hi"])
+    recomputed = build_ml_ready(affected, readings, calendar)
+    return replace_groups(spark, table_path, current, touched, recomputed)
+
+
+def affected_history(history: DataFrame, touched: DataFrame, first_hour, last_hour) -> DataFrame:
+    """Events of the touched (hour, station) groups.
+
+    The time window of the touched hours is a plain comparison on ``datetime``, so it is
+    pushed into the scan of the history and only that range is read before the semi-join.
+    """
+    window = (F.col("datetime") >= F.lit(first_hour)) & (
+        F.col("datetime") < F.lit(last_hour) + F.expr("INTERVAL 1 HOUR")
     )
     recent = history.where(window).withColumn("_hour", floor_hour("datetime"))
-    affected = recent.join(
+    return recent.join(
         touched, (recent["_hour"] == touched["_k_hour"]) & recent["location_id"].eqNullSafe(touched["_k_loc"]), "left_semi"
     ).drop("_hour")
-    recomputed = build_ml_ready(affected, readings, calendar)
-    return replace_groups(spark, table_path, current, touched, recomputed)
