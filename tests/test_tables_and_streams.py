@@ -88,3 +88,26 @@ def test_sharded_versions_replace_only_touched_shards(spark):
     assert sorted(r.v for r in read_table(spark, path, shards=["2011-02"]).collect()) == [20, 21]
     untouched = [p for p in os.listdir(f"{path}/table_shard=2011-01")]
     assert len(untouched) == 1
+
+
+def test_stream_replay_after_stop_between_steps(spark):
+    """A batch whose partials were appended before a stop is merged when it is replayed."""
+    from velocast.operators import demand
+    from velocast.sources.readers import read_parquet
+    from velocast.sources.schemas import RENTALS
+
+    base = tempfile.mkdtemp(prefix="velocast-stream-")
+    direct, registered = f"{base}/direct", f"{base}/registered"
+    os.makedirs(direct)
+    os.makedirs(registered)
+    t = dt.datetime(2011, 6, 1, 9, 40)
+    _write_events(spark, direct, [(1, t, 10, 3)], "part1")
+    _write_events(spark, registered, [(2, t, 11, 3)], "part1")
+    batch = demand.union_sources(read_parquet(spark, direct, RENTALS, "d"), read_parquet(spark, registered, RENTALS, "r"))
+    partials, result = f"{base}/partials", f"{base}/result"
+    rentals.append_partials(spark, partials, batch, 0)  # stopped here, before the merge
+    fold = rentals.hourly_demand_batch(spark, partials, result)
+    fold(batch, 0)  # the restarted query replays batch 0
+    fold(batch, 0)  # and a second replay changes nothing
+    rows = read_table(spark, result).collect()
+    assert len(rows) == 1 and (rows[0].rental_count, rows[0].unique_users) == (2, 2)

@@ -38,51 +38,61 @@ def _committed_batches(spark: SparkSession, partials_path: str) -> set[int]:
     return {r["batch_id"] for r in rows}
 
 
+def append_partials(spark: SparkSession, partials_path: str, batch: DataFrame, batch_id: int) -> None:
+    """Pre-aggregate one micro-batch per (hour, station, user) and append it under its id."""
+    partial = (
+        batch.select(floor_hour("datetime").alias("datetime_hour"), "location_id", "user_id", "rental_type_direct")
+        .groupBy(*PARTIALS_KEYS)
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("rental_type_direct") == 1).alias("n_direct"))
+        .withColumns({"batch_id": F.lit(batch_id).cast("long"), "month": month_key("datetime_hour")})
+    )
+    partial.write.mode("append").partitionBy("month", "batch_id").parquet(partials_path)
+
+
+def merge_batch(spark: SparkSession, partials_path: str, result_path: str, batch_id: int) -> None:
+    """Recompute the groups that batch ``batch_id`` touched from all partials; replace them."""
+    touched = bounded_broadcast(
+        touched_groups(spark.read.parquet(partials_path).where(F.col("batch_id") == batch_id))
+    )
+    months = touched_months(touched)
+    parts = spark.read.parquet(partials_path).where(F.col("month").cast("string").isin(months))
+    match = (parts["datetime_hour"] == touched["_k_hour"]) & parts["location_id"].eqNullSafe(touched["_k_loc"])
+    regrouped = (
+        parts.join(touched, match, "left_semi")
+        .groupBy(*PARTIALS_KEYS)
+        .agg(F.sum("n").alias("n"), F.sum("n_direct").alias("n_direct"))
+        .groupBy("datetime_hour", "location_id")
+        .agg(
+            F.sum("n").alias("rental_count"),
+            F.sum("n_direct").alias("direct_rentals"),
+            (F.sum("n") - F.sum("n_direct")).alias("registered_rentals"),
+            F.count(F.lit(1)).alias("unique_users"),
+        )
+    )
+    try:
+        current = read_table(spark, result_path)
+    except FileNotFoundError:
+        write_table(regrouped, result_path, shard=month_key("datetime_hour"))
+        return
+    replace_groups(spark, result_path, current, touched, regrouped)
+
+
 def hourly_demand_batch(spark: SparkSession, partials_path: str, result_path: str):
     """The ``foreachBatch`` function that folds one micro-batch into the hourly table.
 
     1. The batch is pre-aggregated per (hour, station, user) and appended to the partials
-       table (partitioned by month and batch id); a batch id already present is skipped, so
-       replaying a batch after a restart never double counts.
+       table (partitioned by month and batch id).  A batch id already present is not
+       appended again, so replaying a batch after a restart never double counts.
     2. The (hour, station) groups the batch touched are recomputed from all partials and
        replace their rows in the result table, which is sharded by month: only the touched
-       months get new shard versions.
+       months get new shard versions.  This step runs on every replay too; being a
+       recomputation it is idempotent, so a stop between the two steps loses nothing.
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in _committed_batches(spark, partials_path):
-            return
-        partial = (
-            batch.select(floor_hour("datetime").alias("datetime_hour"), "location_id", "user_id", "rental_type_direct")
-            .groupBy(*PARTIALS_KEYS)
-            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("rental_type_direct") == 1).alias("n_direct"))
-            .withColumns({"batch_id": F.lit(batch_id).cast("long"), "month": month_key("datetime_hour")})
-        )
-        partial.write.mode("append").partitionBy("month", "batch_id").parquet(partials_path)
-        touched = bounded_broadcast(
-            touched_groups(spark.read.parquet(partials_path).where(F.col("batch_id") == batch_id))
-        )
-        months = touched_months(touched)
-        parts = spark.read.parquet(partials_path).where(F.col("month").cast("string").isin(months))
-        match = (parts["datetime_hour"] == touched["_k_hour"]) & parts["location_id"].eqNullSafe(touched["_k_loc"])
-        regrouped = (
-            parts.join(touched, match, "left_semi")
-            .groupBy(*PARTIALS_KEYS)
-            .agg(F.sum("n").alias("n"), F.sum("n_direct").alias("n_direct"))
-            .groupBy("datetime_hour", "location_id")
-            .agg(
-                F.sum("n").alias("rental_count"),
-                F.sum("n_direct").alias("direct_rentals"),
-                (F.sum("n") - F.sum("n_direct")).alias("registered_rentals"),
-                F.count(F.lit(1)).alias("unique_users"),
-            )
-        )
-        try:
-            current = read_table(spark, result_path)
-        except FileNotFoundError:
-            write_table(regrouped, result_path, shard=month_key("datetime_hour"))
-            return
-        replace_groups(spark, result_path, current, touched, regrouped)
+        if batch_id not in _committed_batches(spark, partials_path):
+            append_partials(spark, partials_path, batch, batch_id)
+        merge_batch(spark, partials_path, result_path, batch_id)
 
     return fold
 
