@@ -12,8 +12,11 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Lineage cuts (``DataFrame.checkpoint``) and intermediate tables live here.  The
-    cluster owns the setting; this function never invents a machine-local folder.
+    Intermediate tables and default job outputs live here, and ``DataFrame.checkpoint``
+    writes under it.  Spark's per-session subfolder of the configured folder is used, so
+    concurrent sessions never append to the same table folder (they would share its
+    staging folder); pass an explicit output root to keep tables across sessions.  The
+    cluster owns the setting; only a local session without one gets a fresh local folder.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
