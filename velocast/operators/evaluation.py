@@ -36,27 +36,31 @@ def _ratio(num: F.Column, den: F.Column) -> F.Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def accuracy(counts: DataFrame) -> F.Column:
+def accuracy() -> F.Column:
+    """(tp + tn) / rows over a confusion-count row; null when there are no rows."""
     total = F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn")
     return F.try_divide((F.col("tp") + F.col("tn")).cast("double"), total.cast("double"))
 
 
 def precision() -> F.Column:
+    """tp / (tp + fp) over a confusion-count row; 0 without predicted positives."""
     return _ratio(F.col("tp"), F.col("tp") + F.col("fp"))
 
 
 def recall() -> F.Column:
+    """tp / (tp + fn) over a confusion-count row; 0 without actual positives."""
     return _ratio(F.col("tp"), F.col("tp") + F.col("fn"))
 
 
 def f1() -> F.Column:
+    """2tp / (2tp + fp + fn) over a confusion-count row; 0 when undefined."""
     return _ratio(F.lit(2) * F.col("tp"), F.lit(2) * F.col("tp") + F.col("fp") + F.col("fn"))
 
 
 def classification_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: tn, fp, fn, tp, accuracy, precision, recall, f1."""
     counts = confusion_counts(scored, label, prediction)
-    return counts.select("*", accuracy(counts).alias("accuracy"), precision().alias("precision"),
+    return counts.select("*", accuracy().alias("accuracy"), precision().alias("precision"),
                          recall().alias("recall"), f1().alias("f1"))
 
 
@@ -158,7 +162,8 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "probability",
     above = F.col("cum_pos") - F.col("pos")
     area = F.sum(F.col("neg").cast("double") * (above.cast("double") + F.col("pos").cast("double") / 2.0))
     first_seg = F.sum(F.when(F.col("rank") == 1, F.col("neg").cast("double") * F.col("pos").cast("double") / 2.0))
-    pn = F.first("P").cast("double") * F.first("N").cast("double")  # constant columns
+    # P and N hold the class totals on every row.
+    pn = F.first("P").cast("double") * F.first("N").cast("double")
     auc = area if anchored else area - F.coalesce(first_seg, F.lit(0.0))
     name = "roc_auc" if anchored else "roc_auc_unanchored"
     return pts.agg(F.when(pn > 0, auc / pn).alias(name))
