@@ -26,9 +26,9 @@ def series_hour_counts(events: DataFrame, flag: str = "rental_type_direct") -> D
     (series, hour) rows are shuffled however many events there are.
     """
     hourly = events.select(floor_hour("datetime").alias("datetime"), F.col(flag).alias("_src"))
-    counts = hourly.rollup("datetime", "_src").agg(
+    counts = hourly.groupingSets([["datetime", "_src"], ["datetime"]], "datetime", "_src").agg(
         F.count(F.lit(1)).alias("rental_count"), F.grouping("_src").alias("_all")
-    ).where(F.col("datetime").isNotNull())
+    )
     name = (
         F.when(F.col("_all") == 1, F.lit(SERIES_NAMES["combined"]))
         .when(F.col("_src") == 1, F.lit(SERIES_NAMES[1]))
