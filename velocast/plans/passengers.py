@@ -150,8 +150,9 @@ def score(df: DataFrame, model: LinearModel, threshold: float = 0.5) -> DataFram
     )
 
 
-def test_metrics(scored_test: DataFrame) -> DataFrame:
-    """Counts, accuracy, precision, recall, f1 and exact AUC of the scored test rows."""
+def evaluate_test_part(scored_test: DataFrame) -> tuple:
+    """(metrics row, exact AUC) of the scored test rows: counts, accuracy, precision,
+    recall and f1 in one aggregation, the AUC from the ordered per-score counts."""
     labelled = scored_test.withColumn("label", F.col(LABEL))
     m = evaluation.classification_metrics(labelled).first()
     auc = evaluation.roc_auc(labelled).first()["roc_auc"]
@@ -167,7 +168,7 @@ def _train_eval(spark: SparkSession, data_dir: str, trainer) -> tuple[dict, Line
         train = scaled.where(F.col("split") == "train")
         test = scaled.where(F.col("split") == "test")
         model = trainer(train)
-        m, auc = test_metrics(score(test, model))
+        m, auc = evaluate_test_part(score(test, model))
         counts = scaled.groupBy("split").count().collect()
         sizes = {r["split"]: r["count"] for r in counts}
     finally:
