@@ -29,9 +29,19 @@ def _cut_points(df: DataFrame, key: str, ranges: int) -> list[float]:
     return cuts
 
 
-def with_order_range(df: DataFrame, key: str, ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """Add ``_order_range``: a range number that grows with ``key`` (null keys are rejected)."""
-    cuts = _cut_points(df, key, ranges)
+def uniform_cuts(lo: float, hi: float, ranges: int) -> list[float]:
+    """Evenly spaced cut points over [lo, hi]: balanced ranges for a uniform key (e.g. a hash)."""
+    return [lo + (hi - lo) * i / ranges for i in range(1, ranges)]
+
+
+def with_order_range(
+    df: DataFrame, key: str, ranges: int = DEFAULT_RANGES, cuts: list[float] | None = None
+) -> DataFrame:
+    """Add ``_order_range``: a range number that grows with ``key`` (null keys are rejected).
+
+    Without ``cuts`` the cut points come from an approximate-quantile pass over ``key``.
+    """
+    cuts = sorted(set(cuts)) if cuts is not None else _cut_points(df, key, ranges)
     splits = [float("-inf"), *cuts, float("inf")]
     tmp = "_order_key_double"
     bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=_RANGE, handleInvalid="error").transform(
@@ -53,17 +63,18 @@ def running_totals(
     tie_cols: list[str] | None = None,
     ranges: int = DEFAULT_RANGES,
     next_cols: list[str] | None = None,
+    cuts: list[float] | None = None,
 ) -> DataFrame:
     """Add ``cum_<c>`` (inclusive running sum in ``key`` order, per group) for each ``c``.
 
     ``tie_cols`` break ties in ``key`` so the order is total.  For each ``c`` in
     ``next_cols``, ``next_<c>`` holds the value of the following row in order (null at
-    the end of its group).
+    the end of its group).  ``cuts`` (known range cut points) skips the sketch pass.
     """
     group_cols = group_cols or []
     tie_cols = tie_cols or []
     next_cols = next_cols or []
-    ranged = with_order_range(df, key, ranges)
+    ranged = with_order_range(df, key, ranges, cuts)
     order = [_directed(key, descending), *[_directed(t, descending) for t in tie_cols]]
     range_order = _directed(_RANGE, descending)
 

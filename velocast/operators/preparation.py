@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocast.functions.numeric import nan_to_null
-from velocast.operators.ordered import running_totals
+from velocast.operators.ordered import running_totals, uniform_cuts
 
 SPLIT = "split"
 
@@ -51,17 +51,20 @@ def exact_split(
     """
     h = "_split_hash"
     one = "_one"
+    # The hash is uniform over the 64-bit range, so even cut points balance the ranges
+    # without a sketch pass.
+    cuts = uniform_cuts(-(2.0**63), 2.0**63, ranges)
     hashed = df.withColumn(h, seeded_hash(key, seed)).withColumn(one, F.lit(1))
     if strata is None:
         n = hashed.count()
         n_train = math.floor((1 - test_size) * n + 1e-9)
-        ranked = running_totals(hashed, h, [one], tie_cols=[key], ranges=ranges)
+        ranked = running_totals(hashed, h, [one], tie_cols=[key], ranges=ranges, cuts=cuts)
         split = F.when(F.col(f"cum_{one}") <= F.lit(n_train), "train").otherwise("test")
     else:
         counts = {r[0]: r[1] for r in hashed.groupBy(strata).count().collect()}
         quotas = class_quotas(counts, test_size)
         train_of = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(counts[c] - q))])
-        ranked = running_totals(hashed, h, [one], group_cols=[strata], tie_cols=[key], ranges=ranges)
+        ranked = running_totals(hashed, h, [one], group_cols=[strata], tie_cols=[key], ranges=ranges, cuts=cuts)
         split = F.when(F.col(f"cum_{one}") <= train_of[F.col(strata)], "train").otherwise("test")
     return ranked.withColumn(SPLIT, split).drop(h, one, f"cum_{one}")
 
