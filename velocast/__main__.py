@@ -74,6 +74,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and print or write its result."""
     parser = argparse.ArgumentParser(prog="python -m velocast", description="Run one velocast job.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder holding <table>.parquet for every input table")

@@ -33,38 +33,47 @@ def dense_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense hourly counts per series (Combined, Direct, Registered) with zero hours and calendar columns."""
     return dense_series(spark, data_dir)
 
 
 def source_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and percentage share per source, with the overall total."""
     return patterns.source_share(ingest.tagged_rentals(spark, data_dir))
 
 
 def demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hourly rentals per series and hour of day, empty hours included."""
     return patterns.mean_by(dense_series(spark, data_dir), "hour")
 
 
 def demand_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hourly rentals per series and weekday, Monday first."""
     return patterns.demand_by_weekday(dense_series(spark, data_dir))
 
 
 def demand_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hourly rentals per series and calendar month, years pooled."""
     return patterns.mean_by(dense_series(spark, data_dir), "month")
 
 
 def demand_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hourly rentals per series and season."""
     return patterns.demand_by_season(dense_series(spark, data_dir))
 
 
 def demand_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hourly rentals per series, year and month, to compare years."""
     return patterns.mean_by(dense_series(spark, data_dir), "year", "month")
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals per series and calendar date; days without rentals give 0."""
     return patterns.daily_totals(dense_series(spark, data_dir))
 
 
 def weekday_hour_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday x hour-of-day matrix of mean hourly rentals, seven rows per series."""
     return patterns.weekday_hour_pivot(dense_series(spark, data_dir))
 
 
@@ -83,6 +92,7 @@ def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rental with each weather reading of its hour and each holiday of its date."""
     return enriched_events(spark, data_dir).select(*enrich.ENRICHED_COLUMNS)
 
 
@@ -102,15 +112,18 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_unaggregated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly station demand joined to every individual reading of its hour, then to holidays."""
     hourly = demand.hourly_by_location(ingest.tagged_rentals(spark, data_dir))
     return enrich.join_unaggregated(hourly, ingest.weather_readings(spark, data_dir), ingest.holidays(spark, data_dir))
 
 
 def conditions_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency and rank of every reported weather conditions value, compared exactly."""
     return weather.conditions_value_counts(read_input(spark, data_dir, "weather"))
 
 
 def hourly_forecast_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations between the demand, weather and holiday columns of the hourly roll-up."""
     return profiling.correlation_matrix(hourly_forecast_table(spark, data_dir), FORECAST_CORRELATION_COLUMNS)
 
 
@@ -124,6 +137,7 @@ def holiday_demand(forecast: DataFrame) -> DataFrame:
 
 
 def holiday_demand_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand on each named holiday per year and hour of day."""
     return holiday_demand(hourly_forecast_table(spark, data_dir))
 
 

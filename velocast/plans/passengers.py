@@ -27,6 +27,7 @@ MODEL_FEATURES = ["sex", "age_scaled", "fare_scaled", "first_class", "third_clas
 
 
 def passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passenger table with its declared schema."""
     return read_input(spark, data_dir, "passengers")
 
 
@@ -34,36 +35,44 @@ def passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min, exact interpolated quartiles and max per column."""
     return profiling.describe_numeric(passengers(spark, data_dir), MEASURES)
 
 
 def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``describe_numeric`` with sketch quartiles, for very large inputs."""
     return profiling.describe_numeric(passengers(spark, data_dir), MEASURES, approx=True)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise-complete Pearson correlation of every pair of passenger measures."""
     return profiling.correlation_matrix(passengers(spark, data_dir), MEASURES)
 
 
 def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age histogram in 30 equal-width bins from the minimum to the maximum age."""
     return profiling.histogram(passengers(spark, data_dir), "age", bins=30)
 
 
 def age_kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of age at 200 points, also scaled to histogram counts."""
     return profiling.kernel_density(passengers(spark, data_dir), "age", points=200, bins=30)
 
 
 def age_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passenger's right-closed five-year age group."""
     p = passengers(spark, data_dir)
     lo, hi = profiling.fixed_width_bins(F.col("age"), 5.0)
     return p.select(KEY, nan_to_null("age").alias("age"), lo.alias("bin_lo"), hi.alias("bin_hi"))
 
 
 def survival_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers per five-year age group and survival label, empty groups included."""
     return profiling.binned_label_counts(passengers(spark, data_dir), "age", LABEL, width=5.0)
 
 
 def target_rate_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival rate per level of each binary feature, with a Wilson 95% interval."""
     return profiling.rate_by_level(passengers(spark, data_dir), BINARY_FEATURES, LABEL, rate_name="survival_rate")
 
 
@@ -91,15 +100,18 @@ def passenger_eda_report(spark: SparkSession, data_dir: str, output_root: str |
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 80/20 split of exact sizes, independent of row order and partitioning."""
     return preparation.exact_split(passengers(spark, data_dir), KEY, 0.2, 42).select(KEY, "split")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 80/20 split keeping the survival class proportions, exact per-class sizes."""
     out = preparation.exact_split(passengers(spark, data_dir), KEY, 0.2, 42, strata=LABEL)
     return out.select(KEY, LABEL, "split")
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per survival class: its count and the balancing weight n / (k * count)."""
     return preparation.balanced_class_weights(passengers(spark, data_dir), LABEL)
 
 
