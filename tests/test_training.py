@@ -66,3 +66,12 @@ def test_least_squares(spark):
     m = fit_least_squares(df, ["a", "b"], "y")
     want = np.linalg.lstsq(np.column_stack([x, np.ones(200)]), y, rcond=None)[0]
     assert np.allclose([m.weights["a"], m.weights["b"], m.intercept], want, atol=1e-8)
+
+
+def test_descent_stops_early_with_a_tolerance(spark, rows):
+    x, y = rows
+    df = spark.createDataFrame([(float(a), float(b), float(c), int(t)) for (a, b, c), t in zip(x, y)], "a double, b double, c double, y long")
+    full = fit_logistic_gd(df, ["a"], "y", learning_rate=0.5, epochs=300, c=10.0, log_every=1)
+    early = fit_logistic_gd(df, ["a"], "y", learning_rate=0.5, epochs=300, c=10.0, log_every=1, tol=1e-4)
+    assert len(early.loss_history) < len(full.loss_history)
+    assert early.loss_history == full.loss_history[: len(early.loss_history)]

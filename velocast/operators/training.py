@@ -83,13 +83,16 @@ def fit_logistic_gd(
     log_every: int = 50,
     initial_weights: dict[str, float] | None = None,
     rows_per_block: int = 1_000_000,
+    tol: float | None = None,
 ) -> LinearModel:
     """Full-batch gradient descent on the L2-penalized mean log loss, for a fixed budget.
 
     Each epoch: ``p = sigmoid(Xw + b)``, ``err = p - y``,
     ``w -= lr * (X'err / n + w / (C n))`` and ``b -= lr * mean(err)`` (bias unpenalized,
     no early stop).  Every ``log_every`` epochs the penalized loss is recorded from that
-    epoch's pre-update probabilities and post-update weights.
+    epoch's pre-update probabilities and post-update weights.  With ``tol`` the descent
+    stops early once the penalized loss changes by less than ``tol`` between epochs; by
+    default it runs the whole budget.
 
     The training rows are cached once as one float matrix per partition; an epoch is one
     tree-reduce of per-partition gradient sums (the pattern MLlib's own solvers use), so
@@ -130,6 +133,7 @@ def fit_logistic_gd(
         b = 0.0
         k = len(features)
         history: list[tuple[int, float]] = []
+        previous = None
         for epoch in range(epochs):
             terms = blocks.map(lambda m, w=w, b=b: epoch_terms(m, w, b))
             g = terms.treeReduce(np.add, depth=2) if depth == 2 else terms.reduce(np.add)
@@ -137,8 +141,12 @@ def fit_logistic_gd(
             w = w - learning_rate * (g[:k] / n + w / (c * n))
             if fit_intercept:
                 b = b - learning_rate * (g[k] / n)
+            loss = float(-g[k + 1] / n + np.dot(w, w) / (2.0 * c * n))
             if log_every and epoch % log_every == 0:
-                history.append((epoch, float(-g[k + 1] / n + np.dot(w, w) / (2.0 * c * n))))
+                history.append((epoch, loss))
+            if tol is not None and previous is not None and abs(previous - loss) < tol:
+                break
+            previous = loss
         return LinearModel(dict(zip(features, w.tolist())), float(b), history)
     finally:
         blocks.unpersist()
