@@ -41,11 +41,18 @@ def test_no_python_evaluation(spark, sf0001, job):
 def test_upsert_history_read_is_pruned(spark, sf0001):
     history = ingest.tagged_rentals(spark, sf0001)
     touched = touched_groups(spark.createDataFrame([(dt.datetime(2012, 7, 4, 8), 7)], "datetime_hour timestamp_ntz, location_id long"))
-    plan = _plan(affected_history(history, touched, dt.datetime(2012, 7, 4, 8), dt.datetime(2012, 7, 4, 8)))
-    assert "PushedFilters: [IsNotNull(datetime), GreaterThanOrEqual(datetime," in plan
+    plan = _plan(affected_history(history, touched, ["2011-03", "2012-07", "2012-08"]))
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(datetime,2011-03-01T00:00),LessThan(datetime,2011-04-01T00:00))" in plan
     assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan or "SortMergeJoin" in plan
 
 
+def test_month_ranges_merge_consecutive_months():
+    from velocast.plans.upsert import month_ranges
+
+    got = month_ranges(["2012-12", "2011-03", "2013-01"])
+    assert got == [(dt.datetime(2011, 3, 1), dt.datetime(2011, 4, 1)), (dt.datetime(2012, 12, 1), dt.datetime(2013, 2, 1))]
+
+
 def test_rollup_combines_map_side(spark, sf0001):
     plan = _plan(features.hourly_by_location(spark, sf0001))
     # partial aggregation before each of the two exchanges

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.functions.time import floor_hour
 from velocast.operators.broadcast import bounded_broadcast
-from velocast.operators.merge import replace_groups, touched_groups
+from velocast.operators.merge import replace_groups, touched_groups, touched_months
 from velocast.plans.features import build_ml_ready
 from velocast.sources.tables import read_table
 
@@ -32,25 +34,41 @@ def upsert_feature_table(
     merge rewrites those months and nothing else; an unsharded table is rewritten whole.
     """
     touched = touched_groups(arrived.withColumn("datetime_hour", floor_hour("datetime")))
-    bounds = touched.agg(F.min("_k_hour").alias("lo"), F.max("_k_hour").alias("hi")).first()
+    months = sorted(touched_months(touched))
     current = read_table(spark, table_path)
-    if bounds["lo"] is None:
+    if not months:
         return current
     touched = bounded_broadcast(touched)
-    affected = affected_history(history, touched, bounds["lo"], bounds["hi"])
+    affected = affected_history(history, touched, months)
     recomputed = build_ml_ready(affected, readings, calendar)
     return replace_groups(spark, table_path, current, touched, recomputed)
 
 
-def affected_history(history: DataFrame, touched: DataFrame, first_hour, last_hour) -> DataFrame:
+def month_ranges(months: list[str]) -> list[tuple[dt.datetime, dt.datetime]]:
+    """``yyyy-MM`` months as half-open time ranges, consecutive months merged."""
+    ranges: list[tuple[dt.datetime, dt.datetime]] = []
+    for m in sorted(set(months)):
+        year, month = int(m[:4]), int(m[5:7])
+        start = dt.datetime(year, month, 1)
+        end = dt.datetime(year + month // 12, month % 12 + 1, 1)
+        if ranges and ranges[-1][1] == start:
+            ranges[-1] = (ranges[-1][0], end)
+        else:
+            ranges.append((start, end))
+    return ranges
+
+
+def affected_history(history: DataFrame, touched: DataFrame, months: list[str]) -> DataFrame:
     """Events of the touched (hour, station) groups.
 
-    The time window of the touched hours is a plain comparison on ``datetime``, so it is
-    pushed into the scan of the history and only that range is read before the semi-join.
+    The touched months become plain range comparisons on ``datetime`` (ORed, contiguous
+    months merged), which are pushed into the scan of the history, so row groups outside
+    those months are skipped before the semi-join - even when late rentals touch an old
+    month alongside a recent one.
     """
-    window = (F.col("datetime") >= F.lit(first_hour)) & (
-        F.col("datetime") < F.lit(last_hour) + F.expr("INTERVAL 1 HOUR")
-    )
+    window = F.lit(False)
+    for start, end in month_ranges(months):
+        window = window | ((F.col("datetime") >= F.lit(start)) & (F.col("datetime") < F.lit(end)))
     recent = history.where(window).withColumn("_hour", floor_hour("datetime"))
     return recent.join(
         touched, (recent["_hour"] == touched["_k_hour"]) & recent["location_id"].eqNullSafe(touched["_k_loc"]), "left_semi"
