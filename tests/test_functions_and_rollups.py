@@ -124,3 +124,16 @@ def test_factored_rollup_equals_fan_out(spark):
     assert enrich.join_coverage(enriched).first() == enrich.join_coverage_from_sides(ev, rd, hol).first()
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate(keys=[datetime_hour" in plan
+
+
+def test_sketch_rollup_on_a_large_group(spark):
+    t = dt.datetime(2012, 5, 1, 7, 10)
+    users = spark.range(20000).select(
+        F.col("id").alias("id"), F.lit(t).cast("timestamp_ntz").alias("datetime"),
+        (F.col("id") % 5000).alias("user_id"), F.lit(7).cast("long").alias("location_id"),
+        F.lit(0).alias("rental_type_direct"),
+    )
+    nulls = spark.createDataFrame([(99999, t, None, 7, 1)], users.schema)
+    row = demand.hourly_by_location_approx(users.unionByName(nulls)).first()
+    assert row.rental_count == 20001
+    assert abs(row.approx_unique_users - 5001) <= 0.05 * 5001

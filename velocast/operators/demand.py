@@ -59,19 +59,19 @@ def hourly_by_location(events: DataFrame) -> DataFrame:
 def hourly_by_location_approx(events: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Per (hour, station): rental_count and a HyperLogLog++ estimate of distinct users.
 
-    One map-side-combined aggregation with no second shuffle.  Null users are counted as one
-    value by folding them into a sentinel the sketch can see.  The default relative
+    One map-side-combined aggregation with no second shuffle.  The sketch sees the non-null
+    users; a null user adds exactly one (an ``any null`` flag).  The default relative
     deviation 0.02 (4096 registers per group) keeps large groups within 5% at about three
     standard errors; small groups are counted almost exactly by the sketch's linear-counting
     range.  Each group carries a fixed-size sketch, so this pays off for few, large groups
     (many users per hour and station), not for many tiny ones.
     """
-    user_key = F.coalesce(F.col("user_id").cast("string"), F.lit("\u0000null"))
+    any_null = F.max(F.col("user_id").isNull().cast("int"))
     return (
         prepare_events(events)
         .groupBy("datetime_hour", "location_id")
         .agg(
             F.count(F.lit(1)).alias("rental_count"),
-            F.approx_count_distinct(user_key, relative_sd).alias("approx_unique_users"),
+            (F.approx_count_distinct("user_id", relative_sd) + any_null).cast("bigint").alias("approx_unique_users"),
         )
     )
