@@ -40,7 +40,7 @@ def near_duplicates(
 ) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
 
-    Returns ``(doc_id, n_shingles, component_id, kept)``, one row per input row.
+    Returns ``(doc_id, n_shingles, component_id, kept, text_hash)``, one row per input row.
     ``component_id`` is the smallest id that links lead to, and ``kept`` marks the document
     of that id.  Texts are compared by their distinct runs of ``shingle_words`` words, A-Z
     lower-cased; a shorter text is one run.  Null, empty and blank texts have no shingles
@@ -59,9 +59,28 @@ def near_duplicates(
         "n_shingles",
         component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
+        "text_hash",
     )
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` without those that repeat another document, all columns kept.
+
+    Of each group the document with the smallest id stays, once even if its row is repeated.
+    """
+    kept = stored(
+        near_duplicates(docs, id_col, text_col, **options)
+        .where("kept")
+        .groupBy(F.col("doc_id").alias("_kept_id"), F.col("text_hash").alias("_kept_hash"))
+        .agg(F.count("*").alias("_kept_rows")),
+        "kept",
+    )
+    same = docs[id_col].eqNullSafe(kept["_kept_id"]) & (F.xxhash64(docs[text_col]) == kept["_kept_hash"])
+    rows = docs.join(kept, same, "left_semi")
+    # Repeated rows are rare, so the whole-row shuffle that removes them is made only for them.
+    return rows.dropDuplicates([id_col, text_col]) if kept.where("_kept_rows > 1").head(1) else rows
+
+
 def _distinct_sets(texts: DataFrame, shingle_words: int) -> tuple[DataFrame, DataFrame]:
     """All documents with the smallest id of their equal sets, and one sketch per such id."""
 
@@ -71,26 +90,36 @@ def _distinct_sets(texts: DataFrame, shingle_words: int) -> tuple[DataFrame, Dat
             check = [int((s * (s >> np.uint64(7))).sum(dtype=np.uint64).view(np.int64)) for s in sets]
             low = [s[:SKETCH_SIZE].view(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(key), pa.array(check), _lists(low)],
-                names=["doc_id", "n_shingles", "key", "check", "sketch"],
+                [
+                    ids.field("doc_id"),
+                    ids.field("text_hash"),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array(key),
+                    pa.array(check),
+                    _lists(low),
+                ],
+                names=["doc_id", "text_hash", "n_shingles", "key", "check", "sketch"],
             )
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     sets = stored(
-        texts.mapInArrow(
-            sketch, f"doc_id {id_type}, n_shingles long, key long, check long, sketch array<long>"
+        texts.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row"), "text").mapInArrow(
+            sketch,
+            f"doc_id {id_type}, text_hash long, n_shingles long, key long, check long, sketch array<long>",
         ),
         "sketches",
     )
     same = ["n_shingles", "key", "check"]
     first = sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("leader"))
     linked = F.when(F.col("doc_id").isNotNull(), F.col("leader"))
-    members = sets.join(first, same, "left").select("doc_id", "n_shingles", linked.alias("leader"), "sketch")
+    members = sets.join(first, same, "left").select(
+        "doc_id", "text_hash", "n_shingles", linked.alias("leader"), "sketch"
+    )
     members = stored(
         members.withColumn("sketch", F.when(F.col("doc_id") == F.col("leader"), F.col("sketch"))), "members"
     )
     leaders = members.where("sketch is not null").select("doc_id", "n_shingles", "sketch")
-    return members.select("doc_id", "n_shingles", "leader"), leaders
+    return members.drop("sketch"), leaders
 
 
 def _groups(leaders: DataFrame) -> DataFrame:
