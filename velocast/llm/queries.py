@@ -19,6 +19,7 @@ from velocast.llm.mixing import mix_sources
 from velocast.llm.near_duplicates import near_duplicates
 from velocast.llm.packing import pack_documents
 from velocast.llm.quality import fit_quality, quality_score, text_statistics
+from velocast.llm.ranked_search import search
 from velocast.llm.storage import stored
 from velocast.llm.toxicity import fit_toxicity, toxicity
 from velocast.llm.warc import payload_digest, register_warc, write_warc
@@ -57,6 +58,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of every twentieth document among all documents."""
+    docs = _table(spark, data_dir, "documents")
+    return search(docs, docs.where("doc_id % 20 = 0"))
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited form, with their likeness."""
     return fingerprint_with_edits(_table(spark, data_dir, "documents"))
