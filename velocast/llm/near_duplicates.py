@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from velocast.llm.components import connected_components
 from velocast.llm.hashing import blocks, shingle_hashes, span_hashes, words
+from velocast.llm.membership import may_contain
 from velocast.llm.storage import stored
 
 SHINGLE_WORDS = 5
@@ -170,7 +171,9 @@ def _confirmed_links(texts: DataFrame, groups: DataFrame, percent: int, shingle_
     members = groups.select("hub", "doc_id").join(sizes, "hub")
     members = members.withColumn("block", F.expr("cast(pmod(xxhash64(doc_id), n_blocks) as int)"))
     ids = members.select(F.col("doc_id").alias("wanted")).distinct()
-    wanted = texts.join(ids, texts.doc_id == ids.wanted, "left_semi")
+    # Few texts have possible partners; the others stay where they are read.
+    wanted = texts.where(may_contain(ids, "wanted", F.col("doc_id")))
+    wanted = wanted.join(ids, texts.doc_id == ids.wanted, "left_semi")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found, sets in _shingle_sets(batches, shingle_words):
