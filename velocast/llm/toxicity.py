@@ -19,7 +19,7 @@ from velocast.llm.hashing import blocks, characters, gram_buckets, letters_only
 
 GRAM_SIZE = 4
 BUCKET_BITS = 18
-SAMPLE_PER_CLASS = 1500
+SAMPLE_PER_CLASS = 1000
 _ENDS_SENTENCE = np.array([ord(c) for c in ".!?\n。！？"], dtype=np.uint32)
 
 
@@ -168,11 +168,12 @@ def _judge(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray, threshold
     if not len(places):
         return np.zeros(n_texts), [[] for _ in range(n_texts)]
     sentence = np.searchsorted(starts, places, side="right") - 1
-    # A gram counts once per sentence, as in training.
-    pairs = np.unique(sentence.astype(np.int64) << BUCKET_BITS | grams)
+    lettered = np.bincount(sentence, minlength=len(starts)) > 0
+    # Most grams weigh nothing.  The others count once per sentence, as in training.
+    weighty = np.flatnonzero(weights[grams])
+    pairs = np.unique(sentence[weighty].astype(np.int64) << BUCKET_BITS | grams[weighty])
     sentence, grams = pairs >> BUCKET_BITS, pairs & ((1 << BUCKET_BITS) - 1)
     z = np.bincount(sentence, weights=weights[grams], minlength=len(starts)) + weights[-1]
-    lettered = np.bincount(sentence, minlength=len(starts)) > 0
     p = np.where(lettered, 1 / (1 + np.exp(-np.clip(z, -30, 30))), 0.0)
     owner = np.searchsorted(first, starts, side="right") - 1
     score = -np.expm1(np.bincount(owner, weights=np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=n_texts))
