@@ -114,9 +114,9 @@ def shingle_hashes(word_hashes: np.ndarray, first_word: np.ndarray, size: int) -
     for j in range(size):
         out = out * np.uint64(_BASE) + padded[at + j]
     for text in np.flatnonzero((n_words > 0) & (n_words < size)):
-        value = np.uint64(n_words[text])
-        for w in word_hashes[first_word[text] : first_word[text + 1]]:
-            value = value * np.uint64(_BASE) + w
+        value = int(n_words[text])
+        for w in word_hashes[first_word[text] : first_word[text + 1]].tolist():
+            value = (value * _BASE + w) % (1 << 64)
         out[first_run[text]] = value
     return mix(out), first_run
 

@@ -40,7 +40,9 @@ def mix_sources(
     if weights is None:
         targets = sizes.withColumn("weight", F.pow(F.col("size").cast("double"), F.lit(flatten)))
     else:
-        given = docs.sparkSession.createDataFrame(list(weights.items()), "given string, weight double")
+        given = docs.sparkSession.createDataFrame(
+            [(name, float(weight)) for name, weight in weights.items()], "given string, weight double"
+        )
         targets = sizes.join(F.broadcast(given), F.col("name").eqNullSafe(F.col("given"))).drop("given")
     targets = stored(targets, "sources")
     whole = targets.agg(F.sum("weight").alias("weight"), F.sum("size").alias("size")).first()
