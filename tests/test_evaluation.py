@@ -81,3 +81,15 @@ def test_log_loss_extremes(spark):
     bad = spark.createDataFrame([(1, None)], "label long, probability double")
     with pytest.raises(Exception):
         ev.log_loss(bad).first()
+
+
+def test_empty_inputs_have_defined_results(tied):
+    from velocast.operators.profiling import describe_numeric
+
+    none = tied.limit(0)
+    for auc in (ev.roc_auc(none), ev.roc_auc(none, anchored=False), ev.roc_auc_binned(none)):
+        assert [r[0] for r in auc.collect()] == [None]
+    assert ev.roc_curve(none).count() == 0
+    assert ev.roc_curve_compact(none).count() <= 1
+    row = describe_numeric(none, ["probability"]).first().asDict()
+    assert row.pop("count") == 0 and {v for v in row.values() if v != "probability"} == {None}

@@ -21,7 +21,7 @@ def test_versions_replace_without_deleting(spark):
 
 def test_csv_round_trip_of_awkward_text(spark):
     # Made-up strings that stress quoting: separators, quotes, line breaks, non-ASCII, empty vs null.
-    texts = ['a, b', 'say "hi"', "two\nlines", "Fête — été", "", None]
+    texts = ['a, b', 'say "hi"', "two\nlines", "Fête — été", "", None, "\\N", "\\\\N", "\\"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, s string")
     path = f"{tempfile.mkdtemp(prefix='velocast-test-')}/csv"
     write_csv(df, path)
@@ -111,3 +111,50 @@ def test_stream_replay_after_stop_between_steps(spark):
     fold(batch, 0)  # and a second replay changes nothing
     rows = read_table(spark, result).collect()
     assert len(rows) == 1 and (rows[0].rental_count, rows[0].unique_users) == (2, 2)
+
+
+def test_half_written_versions_and_batches_do_not_count(spark):
+    """Files that a stopped write left behind, copied into place without a commit record."""
+    path = f"{tempfile.mkdtemp(prefix='velocast-test-')}/t"
+    write_table(spark.createDataFrame([("2011-01", 1), ("2011-02", 2)], "d string, v long"), path, shard=F.col("d"))
+    left = spark.createDataFrame([("2011-01", 9, "2011-01", "9" * 29)], "d string, v long, table_shard string, table_version string")
+    left.write.mode("append").partitionBy("table_shard", "table_version").parquet(path)
+    assert sorted(r.v for r in read_table(spark, path).collect()) == [1, 2]
+
+    partials, result = f"{path}-partials", f"{path}-result"
+    t = dt.datetime(2011, 6, 1, 9, 40)
+    batch = spark.createDataFrame(
+        [(t, 1, 10, 1), (t, 1, 11, 0)], "datetime timestamp_ntz, location_id long, user_id long, rental_type_direct int"
+    )
+    stopped = [(t, 1, 10, 1, 1, 0, "2011-06", "0-stopped")]
+    columns = "datetime_hour timestamp_ntz, location_id long, user_id long, n long, n_direct long, batch_id long, month string, attempt string"
+    spark.createDataFrame(stopped, columns).write.partitionBy("month", "batch_id", "attempt").parquet(partials)
+    fold = rentals.hourly_demand_batch(spark, partials, result)
+    fold(batch, 0)
+    fold(batch, 0)
+    assert [r.rental_count for r in read_table(spark, result).collect()] == [2]
+
+
+def test_one_large_shard_is_written_by_several_tasks(spark):
+    path = f"{tempfile.mkdtemp(prefix='velocast-test-')}/t"
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        write_table(spark.range(1_000_000).withColumn("d", F.lit("2011-01")), path, shard=F.col("d"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(read_table(spark, path).inputFiles()) > 1
+
+
+def test_upsert_keeps_rentals_at_month_ends_in_any_time_zone(spark):
+    from velocast.plans.upsert import affected_history
+
+    times = [dt.datetime(2011, 3, 1), dt.datetime(2011, 3, 31, 23, 59, 59), dt.datetime(2011, 4, 1), dt.datetime(2011, 2, 28, 23)]
+    history = spark.createDataFrame([(t, 1) for t in times], "datetime timestamp_ntz, location_id long")
+    touched = history.select(F.date_trunc("hour", "datetime").cast("timestamp_ntz").alias("_k_hour"), F.col("location_id").alias("_k_loc"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert affected_history(history, touched, ["2011-03"]).count() == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -66,7 +66,8 @@ def iso_weekday(ts: Column | str) -> Column:
 
 def weekday_name(ts: Column | str) -> Column:
     """Full English weekday name, capital initial (``Monday`` ... ``Sunday``)."""
-    return F.date_format(_col(ts), "EEEE")
+    # Looked up, not formatted: formatting would go through the session's time zone.
+    return F.element_at(F.array(*[F.lit(d) for d in WEEKDAY_NAMES]), iso_weekday(ts))
 
 
 def weekday_order(name: Column | str) -> Column:

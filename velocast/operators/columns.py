@@ -32,7 +32,8 @@ def select_numeric(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
 def presence_flag(c: str) -> F.Column:
     """1 where the value is present (not null, not NaN for floating values), else 0."""
     col = F.col(c)
-    return F.when(col.isNull(), 0).when(F.isnan(col.cast("double")), 0).otherwise(1).cast("int")
+    nan = F.typeof(col).isin("float", "double") & (col.cast("string") == "NaN")
+    return F.when(col.isNull() | nan, 0).otherwise(1)
 
 
 def fill_missing(df: DataFrame, columns: Sequence[str], value) -> DataFrame:

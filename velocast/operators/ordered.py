@@ -42,6 +42,8 @@ def with_order_range(
     Without ``cuts`` the cut points come from an approximate-quantile pass over ``key``.
     """
     cuts = sorted(set(cuts)) if cuts is not None else _cut_points(df, key, ranges)
+    if not cuts:
+        return df.withColumn(_RANGE, F.lit(0))
     splits = [float("-inf"), *cuts, float("inf")]
     tmp = "_order_key_double"
     bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=_RANGE, handleInvalid="error").transform(

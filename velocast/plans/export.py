@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -49,14 +50,20 @@ CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder: quoted text round-trips commas, quotes, line breaks and
-    non-ASCII; null is written as the marker ``\\N`` (so the text ``\\N`` itself is
-    reserved) and the empty string as a quoted empty field, so the two stay distinct."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    non-ASCII; null is written as the marker ``\\N``, a text that begins with a backslash gets
+    a second one in front, and the empty string is a quoted empty field, so all stay distinct."""
+    marked = {c: F.regexp_replace(c, r"^\\", r"\\\\") for c in _text_columns(df.schema)}
+    df.withColumns(marked).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` with its declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    rows = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return rows.withColumns({c: F.regexp_replace(c, r"^\\\\", r"\\") for c in _text_columns(schema)})
+
+
+def _text_columns(schema: StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
 
 
 def feature_csv_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

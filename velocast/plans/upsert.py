@@ -14,7 +14,6 @@ from velocast.plans.features import build_ml_ready
 from velocast.sources.tables import read_table
 
 
-
 def upsert_feature_table(
     spark: SparkSession,
     table_path: str,
@@ -68,7 +67,10 @@ def affected_history(history: DataFrame, touched: DataFrame, months: list[str])
     """
     window = F.lit(False)
     for start, end in month_ranges(months):
-        window = window | ((F.col("datetime") >= F.lit(start)) & (F.col("datetime") < F.lit(end)))
+        # Rental times have no zone, so neither may the limits: a Python datetime would be
+        # shifted by the session's time zone.
+        low, high = (F.lit(str(t)).cast("timestamp_ntz") for t in (start, end))
+        window = window | ((F.col("datetime") >= low) & (F.col("datetime") < high))
     recent = history.where(window).withColumn("_hour", floor_hour("datetime"))
     return recent.join(
         touched, (recent["_hour"] == touched["_k_hour"]) & recent["location_id"].eqNullSafe(touched["_k_loc"]), "left_semi"

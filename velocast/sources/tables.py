@@ -9,6 +9,11 @@ A *sharded* table (``write_table(..., shard=...)``) is laid out as
 ``table_shard=<s>/table_version=<id>``: every shard carries its own versions and readers
 take the newest version of each shard.  A merge then writes new versions only for the
 shards it touches (``write_shards``), so its cost follows the change, not the table.
+
+A version counts once its *commit record* is written: one small file in the sibling folder
+``<path>.commits``, added after all data files are in place.  Readers trust recorded
+versions only, so files of a write that stopped half-way are never seen, and finding the
+newest version reads the records and none of the data.
 """
 
 from __future__ import annotations
@@ -16,11 +21,13 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_COLUMN = "table_version"
 SHARD_COLUMN = "table_shard"
+COMMIT_SCHEMA = f"{VERSION_COLUMN} string, {SHARD_COLUMN} string"
 
 
 def new_version_id() -> str:
@@ -31,51 +38,64 @@ def new_version_id() -> str:
 def write_table(df: DataFrame, path: str, version: str | None = None, shard: Column | None = None) -> str:
     """Commit ``df`` as the newest version of the table at ``path``; return the version id.
 
-    Executors write their own files (nothing passes through the driver).  Spark's commit
-    protocol makes the version visible only once every task has finished.  With ``shard``
+    Executors write their own files (nothing passes through the driver).  The version becomes
+    visible with its commit record, after every file is in place.  With ``shard``
     (a string expression of the rows, e.g. their date) the table is sharded and every
-    shard present in ``df`` gets this version; rows are range-partitioned by shard first so
-    each task writes few shard folders.
+    shard present in ``df`` gets this version; rows are dealt to tasks by ranges of shard and a
+    row hash, so a task writes few shard folders and a large shard is written by many tasks.
     """
     version = version or new_version_id()
     out = df.withColumn(VERSION_COLUMN, F.lit(version))
     parts = [VERSION_COLUMN]
     if shard is not None:
         value = F.coalesce(shard.cast("string"), F.lit("unassigned"))
-        out = out.withColumn(SHARD_COLUMN, value).repartitionByRange(SHARD_COLUMN)
+        out = out.withColumn(SHARD_COLUMN, value)
+        out = out.repartitionByRange(SHARD_COLUMN, F.xxhash64(*df.columns))
         parts = [SHARD_COLUMN, VERSION_COLUMN]
     out.write.mode("append").partitionBy(*parts).parquet(path)
+    record_commit(df.sparkSession, path, version, sharded=shard is not None)
     return version
 
 
+def record_commit(spark: SparkSession, path: str, version: str, sharded: bool) -> None:
+    """Make a fully written version count, all of its shards at once."""
+    shards = [None]
+    if sharded:
+        # Partition values only; a version without rows has no shards.
+        written = spark.read.parquet(path).where(F.col(VERSION_COLUMN) == version)
+        shards = [r["s"] for r in written.select(F.col(SHARD_COLUMN).cast("string").alias("s")).distinct().collect()]
+    rows = spark.createDataFrame([(version, s) for s in shards], COMMIT_SCHEMA)
+    rows.coalesce(1).write.mode("append").parquet(f"{path}.commits")
+
+
+def commits(spark: SparkSession, path: str) -> DataFrame:
+    """Recorded ``(table_version, table_shard)`` pairs; the shard is null in unsharded tables."""
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}.commits")
+    except AnalysisException as exc:  # nothing has been committed yet
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+
+
 def write_shards(df: DataFrame, path: str, shard: Column, version: str | None = None) -> str:
     """Replace exactly the shards present in ``df`` by a new version (other shards stay)."""
     return write_table(df, path, version, shard)
 
 
 def is_sharded(spark: SparkSession, path: str) -> bool:
-    """Whether the table at ``path`` uses the sharded layout."""
-    return SHARD_COLUMN in spark.read.parquet(path).columns
+    """Whether the table at ``path`` has committed shards."""
+    return bool(commits(spark, path).where(F.col(SHARD_COLUMN).isNotNull()).head(1))
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Newest committed version id of the table at ``path`` (reads partition values only)."""
-    try:
-        versions = spark.read.parquet(path).select(VERSION_COLUMN)
-    except Exception as exc:  # a folder that does not exist yet has no version
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    row = versions.agg(F.max(VERSION_COLUMN).alias("v")).first()
-    return row["v"] if row else None
+    """Newest committed version id of the table at ``path``."""
+    return commits(spark, path).agg(F.max(VERSION_COLUMN).alias("v")).first()["v"]
 
 
 def current_shards(spark: SparkSession, path: str, as_of: str | None = None) -> DataFrame:
-    """(shard, version) of the newest version of every shard, optionally as of a version.
-
-    Reads partition values only; the result has one row per shard.
-    """
-    pairs = spark.read.parquet(path).select(SHARD_COLUMN, VERSION_COLUMN).distinct()
+    """(shard, version) of the newest version of every shard, optionally as of a version."""
+    pairs = commits(spark, path)
     if as_of is not None:
         pairs = pairs.where(F.col(VERSION_COLUMN) <= F.lit(as_of))
     return pairs.groupBy(SHARD_COLUMN).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
@@ -91,13 +111,7 @@ def read_table(
     chosen (shard, version) pairs become a partition filter as well, and ``shards`` limits
     the read to those shards.
     """
-    try:
-        sharded = is_sharded(spark, path)
-    except Exception as exc:  # a folder that does not exist yet has no version
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            raise FileNotFoundError(f"no committed version of the table at {path}") from exc
-        raise
-    if sharded:
+    if is_sharded(spark, path):
         newest = current_shards(spark, path, version)
         if shards is not None:
             newest = newest.where(F.col(SHARD_COLUMN).cast("string").isin(list(shards)))

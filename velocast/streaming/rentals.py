@@ -14,7 +14,14 @@ from velocast.operators import demand, enrich, weather
 from velocast.operators.broadcast import bounded_broadcast
 from velocast.sources.schemas import RENTALS
 from velocast.operators.merge import replace_groups, touched_months, touched_groups
-from velocast.sources.tables import read_table, write_table
+from velocast.sources.tables import (
+    VERSION_COLUMN,
+    commits,
+    new_version_id,
+    read_table,
+    record_commit,
+    write_table,
+)
 
 PARTIALS_KEYS = ["datetime_hour", "location_id", "user_id"]
 
@@ -28,34 +35,36 @@ def rental_stream(spark: SparkSession, direct_path: str, registered_path: str, f
     return demand.union_sources(read(direct_path), read(registered_path))
 
 
-def _committed_batches(spark: SparkSession, partials_path: str) -> set[int]:
-    try:
-        rows = spark.read.parquet(partials_path).select("batch_id").distinct().collect()
-    except Exception as exc:  # no batch has been committed yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return set()
-        raise
-    return {r["batch_id"] for r in rows}
+def committed_partials(spark: SparkSession, partials_path: str) -> DataFrame:
+    """Partial counts of all recorded batches; files of a stopped attempt don't count."""
+    attempts = [r[VERSION_COLUMN] for r in commits(spark, partials_path).collect()]
+    return spark.read.parquet(partials_path).where(F.col("attempt").isin(attempts))
 
 
 def append_partials(spark: SparkSession, partials_path: str, batch: DataFrame, batch_id: int) -> None:
-    """Pre-aggregate one micro-batch per (hour, station, user) and append it under its id."""
+    """Pre-aggregate one micro-batch per (hour, station, user) and append it under its id.
+
+    Every attempt writes under a name of its own, which is recorded once all files are there.
+    """
+    attempt = f"{batch_id}-{new_version_id()}"
     partial = (
         batch.select(floor_hour("datetime").alias("datetime_hour"), "location_id", "user_id", "rental_type_direct")
         .groupBy(*PARTIALS_KEYS)
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("rental_type_direct") == 1).alias("n_direct"))
         .withColumns({"batch_id": F.lit(batch_id).cast("long"), "month": month_key("datetime_hour")})
+        .withColumn("attempt", F.lit(attempt))
     )
-    partial.write.mode("append").partitionBy("month", "batch_id").parquet(partials_path)
+    partial.write.mode("append").partitionBy("month", "batch_id", "attempt").parquet(partials_path)
+    record_commit(spark, partials_path, attempt, sharded=False)
 
 
 def merge_batch(spark: SparkSession, partials_path: str, result_path: str, batch_id: int) -> None:
     """Recompute the groups that batch ``batch_id`` touched from all partials; replace them."""
     touched = bounded_broadcast(
-        touched_groups(spark.read.parquet(partials_path).where(F.col("batch_id") == batch_id))
+        touched_groups(committed_partials(spark, partials_path).where(F.col("batch_id") == batch_id))
     )
     months = touched_months(touched)
-    parts = spark.read.parquet(partials_path).where(F.col("month").cast("string").isin(months))
+    parts = committed_partials(spark, partials_path).where(F.col("month").cast("string").isin(months))
     match = (parts["datetime_hour"] == touched["_k_hour"]) & parts["location_id"].eqNullSafe(touched["_k_loc"])
     regrouped = (
         parts.join(touched, match, "left_semi")
@@ -90,7 +99,8 @@ def hourly_demand_batch(spark: SparkSession, partials_path: str, result_path: st
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        if batch_id not in _committed_batches(spark, partials_path):
+        recorded = commits(spark, partials_path).where(F.col(VERSION_COLUMN).startswith(f"{batch_id}-"))
+        if not recorded.head(1):
             append_partials(spark, partials_path, batch, batch_id)
         merge_batch(spark, partials_path, result_path, batch_id)
 
