@@ -36,6 +36,8 @@ JOBS = {
     "source_share": exploration.source_share,
     "demand_by_hour": exploration.demand_by_hour,
     "demand_by_weekday": exploration.demand_by_weekday,
+    "demand_by_conditions": exploration.demand_by_conditions,
+    "holiday_hour_profile": exploration.holiday_hour_profile,
     "demand_by_month": exploration.demand_by_month,
     "demand_by_season": exploration.demand_by_season,
     "demand_by_year_month": exploration.demand_by_year_month,

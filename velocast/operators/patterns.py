@@ -15,6 +15,7 @@ from velocast.functions.time import (
     weekday_order,
 )
 from velocast.operators.broadcast import bounded_broadcast
+from velocast.session import shared_dir
 
 SERIES_NAMES = {"combined": "Combined", 1: "Direct", 0: "Registered"}
 
@@ -59,8 +60,11 @@ def dense_hourly_series(events: DataFrame, weekend_days=SATURDAY_SUNDAY) -> Data
 
     Output: series, datetime, rental_count, year, month, day, hour, weekday, week,
     is_weekend.  Both join sides are bounded by the time span, not by the event count.
+    The events are counted once, at the call; the small table of counts is kept in the
+    shared folder and feeds both the list of hours and the join.
     """
-    counts = series_hour_counts(events)
+    shared_dir(events.sparkSession)
+    counts = series_hour_counts(events).checkpoint()
     spine = hour_spine(counts)
     dense = spine.join(counts, ["series", "datetime"], "left").select(
         "series", "datetime", F.coalesce(F.col("rental_count"), F.lit(0)).cast("bigint").alias("rental_count")
@@ -134,3 +138,29 @@ def with_calendar(events: DataFrame, weekend_days=SATURDAY_SUNDAY) -> DataFrame:
     """Events with year, month, day, hour, weekday, ISO week and a weekend flag."""
     cal = calendar_columns("datetime", weekend_days)
     return events.withColumns(cal)
+
+
+def holiday_hour_profile(dense: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Mean hourly count per series and hour of day, on holidays and on all other days.
+
+    ``calendar`` has a ``date`` column; a date with several entries counts once.
+    """
+    days = calendar.select(F.col("date").alias("_holiday")).distinct()
+    joined = dense.join(bounded_broadcast(days), F.col("datetime").cast("date") == F.col("_holiday"), "left")
+    return joined.groupBy("series", F.col("_holiday").isNotNull().cast("int").alias("is_holiday"), "hour").agg(
+        F.count("*").alias("observed_hours"), F.avg("rental_count").alias("mean_rental_count")
+    )
+
+
+def demand_by_conditions(dense: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Mean hourly count per series and sky conditions, ignoring case and surrounding space.
+
+    ``hourly`` has one row per ``datetime_hour``.  Hours without a reading, or with null or
+    blank conditions, form the null group.
+    """
+    text = F.lower(F.regexp_replace("conditions", r"^\s+|\s+$", ""))
+    sky = hourly.select(F.col("datetime_hour").alias("_hour"), F.nullif(text, F.lit("")).alias("conditions"))
+    joined = dense.join(bounded_broadcast(sky), F.col("datetime") == F.col("_hour"), "left")
+    return joined.groupBy("series", "conditions").agg(
+        F.count("*").alias("observed_hours"), F.avg("rental_count").alias("mean_rental_count")
+    )

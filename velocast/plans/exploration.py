@@ -47,6 +47,17 @@ def demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.mean_by(dense_series(spark, data_dir), "hour")
 
 
+def holiday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hourly rentals per series and hour of day, on holidays against ordinary days."""
+    return patterns.holiday_hour_profile(dense_series(spark, data_dir), ingest.holidays(spark, data_dir))
+
+
+def demand_by_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hourly rentals per series under each reported sky condition."""
+    hourly = weather.hourly_weather(ingest.weather_readings(spark, data_dir))
+    return patterns.demand_by_conditions(dense_series(spark, data_dir), hourly)
+
+
 def demand_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean hourly rentals per series and weekday, Monday first."""
     return patterns.demand_by_weekday(dense_series(spark, data_dir))
