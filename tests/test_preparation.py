@@ -28,6 +28,24 @@ def test_stratified_split(spark):
     assert counts[(0, "test")] == 109 and counts[(1, "test")] == 69
 
 
+def test_split_parts_rows_of_one_key_exactly(spark):
+    df = spark.createDataFrame([(7, i % 2) for i in range(10)], "pid long, y long")
+    out = prep.exact_split(df, "pid", 0.2, 42)
+    assert out.columns == ["pid", "y", "split"] and out.where("split = 'train'").count() == 8
+    by_class = prep.exact_split(df, "pid", 0.2, 42, strata="y").groupBy("y", "split").count().collect()
+    assert {(r.y, r.split): r["count"] for r in by_class} == {(c, s): n for c in (0, 1) for s, n in (("train", 4), ("test", 1))}
+
+
+def test_split_divides_large_ranges_and_moves_no_rows(spark, monkeypatch):
+    df = spark.range(5000).withColumnRenamed("id", "pid")
+    whole = prep.exact_split(df, "pid")
+    monkeypatch.setattr(prep, "_SMALL_RANGE", 1)
+    divided = prep.exact_split(df, "pid")
+    assert divided.where("split = 'train'").count() == 4000
+    assert divided.exceptAll(whole).count() == 0
+    assert "Exchange" not in divided._jdf.queryExecution().executedPlan().toString()
+
+
 def test_class_weights(spark):
     df = spark.createDataFrame([(0,), (0,), (0,), (1,)], "y long")
     w = {r.y: r.weight for r in prep.balanced_class_weights(df, "y").collect()}

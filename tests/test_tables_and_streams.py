@@ -126,9 +126,9 @@ def test_half_written_versions_and_batches_do_not_count(spark):
     batch = spark.createDataFrame(
         [(t, 1, 10, 1), (t, 1, 11, 0)], "datetime timestamp_ntz, location_id long, user_id long, rental_type_direct int"
     )
-    stopped = [(t, 1, 10, 1, 1, 0, "2011-06", "0-stopped")]
-    columns = "datetime_hour timestamp_ntz, location_id long, user_id long, n long, n_direct long, batch_id long, month string, attempt string"
-    spark.createDataFrame(stopped, columns).write.partitionBy("month", "batch_id", "attempt").parquet(partials)
+    stopped = [(t, 1, 10, 1, 1, "2011-06", f"{0:020d}-stopped")]
+    columns = "datetime_hour timestamp_ntz, location_id long, user_id long, n long, n_direct long, table_shard string, table_version string"
+    spark.createDataFrame(stopped, columns).write.partitionBy("table_shard", "table_version").parquet(partials)
     fold = rentals.hourly_demand_batch(spark, partials, result)
     fold(batch, 0)
     fold(batch, 0)
@@ -158,3 +158,16 @@ def test_upsert_keeps_rentals_at_month_ends_in_any_time_zone(spark):
             assert affected_history(history, touched, ["2011-03"]).count() == 2
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_partial_counts_do_not_grow_with_the_number_of_batches(spark):
+    base = tempfile.mkdtemp(prefix="velocast-stream-")
+    batch = spark.createDataFrame(
+        [(dt.datetime(2011, 6, 1, 9, 40), 1, 10, 1), (None, 1, 10, 0)],
+        "datetime timestamp_ntz, location_id long, user_id long, rental_type_direct int",
+    )
+    fold = rentals.hourly_demand_batch(spark, f"{base}/partials", f"{base}/result")
+    for batch_id in range(3):
+        fold(batch, batch_id)
+    assert read_table(spark, f"{base}/partials").count() == 2
+    assert [r.rental_count for r in read_table(spark, f"{base}/result").collect()] == [3, 3]

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocast.functions.numeric import nan_to_null
 from velocast.operators.ordered import running_totals, uniform_cuts
 
 SPLIT = "split"
+_HASH = "_split_hash"
+# The first ranges share the top 12 bits of the hash; each division takes 12 more.
+_FIRST_SHIFT = 52
+_SMALL_RANGE = 10_000
 
 
 def seeded_hash(key: str, seed: int) -> F.Column:
@@ -35,38 +39,68 @@ def class_quotas(counts: dict, test_size: float) -> dict:
 
 
 def exact_split(
-    df: DataFrame,
-    key: str,
-    test_size: float = 0.2,
-    seed: int = 42,
-    strata: str | None = None,
-    ranges: int = 256,
+    df: DataFrame, key: str, test_size: float = 0.2, seed: int = 42, strata: str | None = None
 ) -> DataFrame:
     """Add ``split`` ('train'/'test') with exact sizes, reproducible from seed and key.
 
     Rows are ordered by ``seeded_hash`` (ties by key).  Without ``strata`` the first
     floor((1 - test_size) * n) rows train.  With ``strata`` each class gets its quota of
-    test rows (``class_quotas``), so class proportions are kept.  Ranking uses bucketed
-    running counts, never a single-task window; only class counts reach the driver.
+    test rows (``class_quotas``), so class proportions are kept.  Rows are counted per range
+    of the hash and only the range that holds the cut is looked into; then every row is
+    labelled by comparison, without a shuffle.
     """
-    h = "_split_hash"
-    one = "_one"
-    # The hash is uniform over the 64-bit range, so even cut points balance the ranges
-    # without a sketch pass.
-    cuts = uniform_cuts(-(2.0**63), 2.0**63, ranges)
-    hashed = df.withColumn(h, seeded_hash(key, seed)).withColumn(one, F.lit(1))
+    hashed = df.withColumn(_HASH, seeded_hash(key, seed))
+    group = F.lit(0) if strata is None else F.col(strata)
+    counts: dict = {}
+    for r in hashed.groupBy(group.alias("c"), F.shiftright(_HASH, _FIRST_SHIFT).alias("r")).count().collect():
+        counts.setdefault(r["c"], {})[r["r"]] = r["count"]
+    sizes = {c: sum(ranges.values()) for c, ranges in counts.items()}
     if strata is None:
-        n = hashed.count()
-        n_train = math.floor((1 - test_size) * n + 1e-9)
-        ranked = running_totals(hashed, h, [one], tie_cols=[key], ranges=ranges, cuts=cuts)
-        split = F.when(F.col(f"cum_{one}") <= F.lit(n_train), "train").otherwise("test")
+        n_train = {c: math.floor((1 - test_size) * n + 1e-9) for c, n in sizes.items()}
     else:
-        counts = {r[0]: r[1] for r in hashed.groupBy(strata).count().collect()}
-        quotas = class_quotas(counts, test_size)
-        train_of = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(counts[c] - q))])
-        ranked = running_totals(hashed, h, [one], group_cols=[strata], tie_cols=[key], ranges=ranges, cuts=cuts)
-        split = F.when(F.col(f"cum_{one}") <= train_of[F.col(strata)], "train").otherwise("test")
-    return ranked.withColumn(SPLIT, split).drop(h, one, f"cum_{one}")
+        quotas = class_quotas(sizes, test_size)
+        n_train = {c: sizes[c] - quotas[c] for c in sizes}
+    trains = F.lit(False)
+    for c, n in n_train.items():
+        if n == 0:
+            continue
+        last = _nth_place(hashed.where(group == F.lit(c)), key, n, counts[c])
+        if last is None:
+            return _ranked_split(hashed, key, group, n_train)
+        before = (F.col(_HASH) < last[0]) | ((F.col(_HASH) == last[0]) & (F.col(key) <= F.lit(last[1])))
+        trains = trains | ((group == F.lit(c)) & before)
+    return hashed.withColumn(SPLIT, F.when(trains, "train").otherwise("test")).drop(_HASH)
+
+
+def _nth_place(rows: DataFrame, key: str, n: int, counts: dict[int, int]) -> tuple | None:
+    """Hash and key of the ``n``-th row; None if the row after it repeats them.
+
+    ``counts`` are the rows per range of the hash.  Ranges are divided until one is small.
+    """
+    shift = _FIRST_SHIFT
+    while True:
+        for chosen in sorted(counts):
+            if n <= counts[chosen]:
+                break
+            n -= counts[chosen]
+        rows = rows.where(F.shiftright(_HASH, shift) == chosen)
+        if counts[chosen] <= _SMALL_RANGE:
+            places = sorted(tuple(r) for r in rows.select(_HASH, F.col(key)).collect())
+            return None if places[n - 1 : n] == places[n : n + 1] else places[n - 1]
+        if shift < 12:  # many rows repeat one key
+            return None
+        shift -= 12
+        counts = {r["r"]: r["count"] for r in rows.groupBy(F.shiftright(_HASH, shift).alias("r")).count().collect()}
+
+
+def _ranked_split(hashed: DataFrame, key: str, group: Column, n_train: dict) -> DataFrame:
+    """Split by running counts: needed only where the cut parts rows that repeat one key."""
+    cuts = uniform_cuts(-(2.0**63), 2.0**63, 256)
+    rows = hashed.withColumns({"_one": F.lit(1), "_class": group})
+    ranked = running_totals(rows, _HASH, ["_one"], group_cols=["_class"], tie_cols=[key], cuts=cuts)
+    wanted = F.create_map(*[F.lit(x) for pair in n_train.items() for x in pair])
+    split = F.when(F.col("cum__one") <= wanted[F.col("_class")], "train").otherwise("test")
+    return ranked.withColumn(SPLIT, split).select(*[c for c in hashed.columns if c != _HASH], SPLIT)
 
 
 def complete_cases(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -82,7 +84,6 @@ def fit_logistic_gd(
     fit_intercept: bool = True,
     log_every: int = 50,
     initial_weights: dict[str, float] | None = None,
-    rows_per_block: int = 1_000_000,
     tol: float | None = None,
 ) -> LinearModel:
     """Full-batch gradient descent on the L2-penalized mean log loss, for a fixed budget.
@@ -94,20 +95,25 @@ def fit_logistic_gd(
     stops early once the penalized loss changes by less than ``tol`` between epochs; by
     default it runs the whole budget.
 
-    The training rows are cached once as one float matrix per partition; an epoch is one
-    tree-reduce of per-partition gradient sums (the pattern MLlib's own solvers use), so
+    The training rows are cached once as float matrices, one per Arrow batch; an epoch is one
+    tree-reduce of gradient sums (the pattern MLlib's own solvers use), so
     only a vector of ``len(features) + 3`` numbers reaches the driver, and a fresh
     plan is not compiled for every epoch.  Lost cached blocks are rebuilt from lineage.
     """
-    import numpy as np
-
     eps = EPSILON
 
     # Closures, not module functions, so executors receive them by value and need no
     # access to this package.
-    def to_block(rows):
-        m = np.array([tuple(r) for r in rows], dtype=float)
-        return [m] if len(m) else []
+    def to_blocks(batches):
+        for batch in batches:
+            if batch.num_rows:
+                matrix = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+                yield pa.RecordBatch.from_arrays([pa.array([matrix.tobytes()], pa.binary())], names=["block"])
+
+    width = len(features) + 1
+
+    def to_matrix(row):
+        return np.frombuffer(row["block"]).reshape(-1, width)
 
     def epoch_terms(block, w, b):
         x, y = block[:, :-1], block[:, -1]
@@ -121,13 +127,8 @@ def fit_logistic_gd(
 
     cols = [F.col(f).cast("double") for f in features]
     rows = train.select(*cols, F.col(label).cast("double"))
-    # About one block per million rows: every epoch is a job, and its fixed cost grows
-    # with the number of tasks, while large inputs keep their parallelism.
-    n_rows = rows.count()
-    rdd = rows.rdd
-    parts = max(1, min(rdd.getNumPartitions(), -(-n_rows // rows_per_block)))
-    blocks = rdd.coalesce(parts).mapPartitions(to_block).persist(StorageLevel.MEMORY_AND_DISK)
-    depth = 2 if parts > 16 else 1
+    blocks = rows.mapInArrow(to_blocks, "block binary").rdd.map(to_matrix).persist(StorageLevel.MEMORY_AND_DISK)
+    depth = 2 if blocks.getNumPartitions() > 16 else 1
     try:
         w = np.array([float((initial_weights or {}).get(f, 0.0)) for f in features])
         b = 0.0

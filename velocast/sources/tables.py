@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 VERSION_COLUMN = "table_version"
 SHARD_COLUMN = "table_shard"
+UNASSIGNED = "unassigned"  # shard of the rows whose shard value is null
 COMMIT_SCHEMA = f"{VERSION_COLUMN} string, {SHARD_COLUMN} string"
 
 
@@ -48,7 +49,7 @@ def write_table(df: DataFrame, path: str, version: str | None = None, shard: Col
     out = df.withColumn(VERSION_COLUMN, F.lit(version))
     parts = [VERSION_COLUMN]
     if shard is not None:
-        value = F.coalesce(shard.cast("string"), F.lit("unassigned"))
+        value = F.coalesce(shard.cast("string"), F.lit(UNASSIGNED))
         out = out.withColumn(SHARD_COLUMN, value)
         out = out.repartitionByRange(SHARD_COLUMN, F.xxhash64(*df.columns))
         parts = [SHARD_COLUMN, VERSION_COLUMN]

@@ -6,27 +6,23 @@ left off; neither drops late rows (there is no watermark: hours stay open foreve
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.functions.time import month_key, floor_hour
+from velocast.functions.time import floor_hour, month_key
 from velocast.operators import demand, enrich, weather
 from velocast.operators.broadcast import bounded_broadcast
 from velocast.sources.schemas import RENTALS
-from velocast.operators.merge import replace_groups, touched_months, touched_groups
-from velocast.sources.tables import (
-    VERSION_COLUMN,
-    commits,
-    new_version_id,
-    read_table,
-    record_commit,
-    write_table,
-)
+from velocast.sources.tables import SHARD_COLUMN, UNASSIGNED, VERSION_COLUMN, commits, read_table, write_table
 
+# Files of each log that one micro-batch takes at most.
+FILES_PER_BATCH = 256
 PARTIALS_KEYS = ["datetime_hour", "location_id", "user_id"]
 
 
-def rental_stream(spark: SparkSession, direct_path: str, registered_path: str, files_per_trigger: int = 1) -> DataFrame:
+def rental_stream(spark: SparkSession, direct_path: str, registered_path: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Both logs as one tagged event stream, read with the declared schema."""
 
     def read(path: str) -> DataFrame:
@@ -35,41 +31,46 @@ def rental_stream(spark: SparkSession, direct_path: str, registered_path: str, f
     return demand.union_sources(read(direct_path), read(registered_path))
 
 
-def committed_partials(spark: SparkSession, partials_path: str) -> DataFrame:
-    """Partial counts of all recorded batches; files of a stopped attempt don't count."""
-    attempts = [r[VERSION_COLUMN] for r in commits(spark, partials_path).collect()]
-    return spark.read.parquet(partials_path).where(F.col("attempt").isin(attempts))
+def _attempts(spark: SparkSession, partials_path: str, batch_id: int) -> DataFrame:
+    """Commit records of a batch: one per month that it touched."""
+    return commits(spark, partials_path).where(F.col(VERSION_COLUMN).startswith(f"{batch_id:020d}-"))
 
 
 def append_partials(spark: SparkSession, partials_path: str, batch: DataFrame, batch_id: int) -> None:
-    """Pre-aggregate one micro-batch per (hour, station, user) and append it under its id.
+    """Add one micro-batch to the partial counts per (hour, station, user).
 
-    Every attempt writes under a name of its own, which is recorded once all files are there.
+    The months that the batch touches get a new version in which every user of an hour and
+    station has one row again, so the counts don't grow with the number of batches.  Every
+    attempt writes a version of its own, which counts once it is complete.
     """
-    attempt = f"{batch_id}-{new_version_id()}"
-    partial = (
+    added = (
         batch.select(floor_hour("datetime").alias("datetime_hour"), "location_id", "user_id", "rental_type_direct")
         .groupBy(*PARTIALS_KEYS)
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("rental_type_direct") == 1).alias("n_direct"))
-        .withColumns({"batch_id": F.lit(batch_id).cast("long"), "month": month_key("datetime_hour")})
-        .withColumn("attempt", F.lit(attempt))
+        .persist()
     )
-    partial.write.mode("append").partitionBy("month", "batch_id", "attempt").parquet(partials_path)
-    record_commit(spark, partials_path, attempt, sharded=False)
+    try:
+        month = F.coalesce(month_key("datetime_hour"), F.lit(UNASSIGNED))
+        months = [r["m"] for r in added.select(month.alias("m")).distinct().collect()]
+        counts = added
+        try:
+            counts = read_table(spark, partials_path, shards=months).unionByName(added)
+        except FileNotFoundError:  # the first batch
+            pass
+        merged = counts.groupBy(*PARTIALS_KEYS).agg(F.sum("n").alias("n"), F.sum("n_direct").alias("n_direct"))
+        if months:
+            write_table(merged, partials_path, f"{batch_id:020d}-{uuid.uuid4().hex}", shard=month_key("datetime_hour"))
+    finally:
+        added.unpersist()
 
 
 def merge_batch(spark: SparkSession, partials_path: str, result_path: str, batch_id: int) -> None:
-    """Recompute the groups that batch ``batch_id`` touched from all partials; replace them."""
-    touched = bounded_broadcast(
-        touched_groups(committed_partials(spark, partials_path).where(F.col("batch_id") == batch_id))
-    )
-    months = touched_months(touched)
-    parts = committed_partials(spark, partials_path).where(F.col("month").cast("string").isin(months))
-    match = (parts["datetime_hour"] == touched["_k_hour"]) & parts["location_id"].eqNullSafe(touched["_k_loc"])
-    regrouped = (
-        parts.join(touched, match, "left_semi")
-        .groupBy(*PARTIALS_KEYS)
-        .agg(F.sum("n").alias("n"), F.sum("n_direct").alias("n_direct"))
+    """Write the hourly table anew for the months that batch ``batch_id`` touched."""
+    months = [r[SHARD_COLUMN] for r in _attempts(spark, partials_path, batch_id).collect()]
+    if not months:
+        return
+    hourly = (
+        read_table(spark, partials_path, shards=months)
         .groupBy("datetime_hour", "location_id")
         .agg(
             F.sum("n").alias("rental_count"),
@@ -78,29 +79,20 @@ def merge_batch(spark: SparkSession, partials_path: str, result_path: str, batch
             F.count(F.lit(1)).alias("unique_users"),
         )
     )
-    try:
-        current = read_table(spark, result_path)
-    except FileNotFoundError:
-        write_table(regrouped, result_path, shard=month_key("datetime_hour"))
-        return
-    replace_groups(spark, result_path, current, touched, regrouped)
+    write_table(hourly, result_path, shard=month_key("datetime_hour"))
 
 
 def hourly_demand_batch(spark: SparkSession, partials_path: str, result_path: str):
     """The ``foreachBatch`` function that folds one micro-batch into the hourly table.
 
-    1. The batch is pre-aggregated per (hour, station, user) and appended to the partials
-       table (partitioned by month and batch id).  A batch id already present is not
-       appended again, so replaying a batch after a restart never double counts.
-    2. The (hour, station) groups the batch touched are recomputed from all partials and
-       replace their rows in the result table, which is sharded by month: only the touched
-       months get new shard versions.  This step runs on every replay too; being a
-       recomputation it is idempotent, so a stop between the two steps loses nothing.
+    1. The batch is added to the partial counts per (hour, station, user), which are kept by
+       month.  A batch that was added before a restart is not added again.
+    2. The months that the batch touched are written anew from the partial counts.  This
+       step runs on every replay too, so a stop between the two steps loses nothing.
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        recorded = commits(spark, partials_path).where(F.col(VERSION_COLUMN).startswith(f"{batch_id}-"))
-        if not recorded.head(1):
+        if not _attempts(spark, partials_path, batch_id).head(1):
             append_partials(spark, partials_path, batch, batch_id)
         merge_batch(spark, partials_path, result_path, batch_id)
 
@@ -114,7 +106,7 @@ def run_hourly_demand_stream(
     checkpoint: str,
     partials_path: str,
     result_path: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Process every available rental (trigger ``availableNow``) and return the result table."""
     stream = rental_stream(spark, direct_path, registered_path, files_per_trigger)
@@ -143,7 +135,7 @@ def run_enriched_rentals_stream(
     holidays: DataFrame,
     checkpoint: str,
     output_path: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append every streamed rental, enriched with its hour's weather and date's holidays.
 
