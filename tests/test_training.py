@@ -43,7 +43,7 @@ def test_balanced_l2_matches_newton(spark, rows):
 
 def test_descent_approaches_unweighted_optimum(spark, rows):
     x, y = rows
-    df = spark.createDataFrame([(float(a), float(b), float(c), int(t)) for (a, b, c), t in zip(x, y)], "a double, b double, c double, y long")
+    df = spark.createDataFrame([(float(a), float(b), float(c), int(t)) for (a, b, c), t in zip(x, y)], "a double, b double, c double, y long").coalesce(1)
     gd = fit_logistic_gd(df, ["a", "b", "c"], "y", learning_rate=0.5, epochs=400, c=10.0, log_every=50)
     # the descent objective is the mean loss plus |w|^2 / (2 C n): Newton with unit weights and C
     want = newton_weighted_l2(x, y, np.ones(len(y)), 10.0)
@@ -70,7 +70,7 @@ def test_least_squares(spark):
 
 def test_descent_stops_early_with_a_tolerance(spark, rows):
     x, y = rows
-    df = spark.createDataFrame([(float(a), float(b), float(c), int(t)) for (a, b, c), t in zip(x, y)], "a double, b double, c double, y long")
+    df = spark.createDataFrame([(float(a), float(b), float(c), int(t)) for (a, b, c), t in zip(x, y)], "a double, b double, c double, y long").coalesce(1)
     full = fit_logistic_gd(df, ["a"], "y", learning_rate=0.5, epochs=300, c=10.0, log_every=1)
     early = fit_logistic_gd(df, ["a"], "y", learning_rate=0.5, epochs=300, c=10.0, log_every=1, tol=1e-4)
     assert len(early.loss_history) < len(full.loss_history)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -70,14 +70,19 @@ def weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_ingest(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Typed weather readings; unparseable ones are written to ``quarantine_path``.
+    """Typed weather readings; unparseable ones are written to ``quarantine_path``."""
+    return quarantine_weather(read_input(spark, data_dir, "weather"), quarantine_path)
+
+
+def quarantine_weather(raw: DataFrame, quarantine_path: str | None = None) -> DataFrame:
+    """Parse raw readings and set aside those without a valid time.
 
     Logs kept and quarantined counts.  The quarantine table holds id and the raw text.
     """
-    raw = read_input(spark, data_dir, "weather")
     counts = weather.parse_counts(raw).first()
     log.info("weather ingest: %s", counts.asDict())
-    write_table(weather.quarantined_weather(raw), quarantine_path or f"{tables_root(spark)}/weather_quarantine")
+    path = quarantine_path or f"{tables_root(raw.sparkSession)}/weather_quarantine"
+    write_table(weather.quarantined_weather(raw), path)
     return weather.parse_weather(raw)
 
 
@@ -92,20 +97,30 @@ def holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_input_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one input table from a headed CSV file with its declared schema.
+    """Read one input table from a headed CSV file or folder with its declared schema.
 
-    Rental times arrive as text and are parsed strictly (a bad time fails the job rather
-    than becoming null); calendar dates likewise.  Weather keeps its raw time text so the
-    weather ingest can quarantine unparseable readings.
+    Rental times (``yyyy-MM-dd HH:mm:ss`` plus any fraction) and calendar dates
+    (``yyyy-MM-dd``) are read as text and parsed strictly: an invalid one fails the job
+    rather than becoming null.  Weather keeps its raw time text so the weather ingest can
+    quarantine unparseable readings.  Rental logs hold no free text, so their files are split.
     """
     declared = INPUTS[name]
     text_fields = {"datetime", "date"}
     as_text = StructType(
         [StructField(f.name, StringType()) if f.name in text_fields else f for f in declared.fields]
     )
-    raw = read_csv(spark, path, schema=as_text)
+    raw = read_csv(spark, path, schema=as_text, line_breaks=name not in RENTAL_LOGS)
     if name in RENTAL_LOGS:
-        raw = raw.withColumn("datetime", F.to_timestamp_ntz("datetime"))
+        layout = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+        raw = raw.withColumn("datetime", _strict("datetime", layout, "timestamp_ntz", name))
     elif name == "holidays":
-        raw = raw.withColumn("date", F.to_date("date", "yyyy-MM-dd"))
+        raw = raw.withColumn("date", _strict("date", r"^\d{4}-\d{2}-\d{2}$", "date", name))
     return raw.select(*[f.name for f in declared.fields])
+
+
+def _strict(column: str, layout: str, kind: str, table: str) -> Column:
+    """Text as ``kind``; fails the job on text of another layout or an impossible date."""
+    text = F.col(column)
+    parsed = F.when(text.rlike(layout), text.try_cast(kind))
+    message = F.concat(F.lit(f"table '{table}': invalid {column} "), text)
+    return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(message).cast(kind)).otherwise(parsed)

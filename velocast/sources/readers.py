@@ -45,23 +45,36 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), INPUTS[name], name)
 
 
+# Two code points that never occur in text: tells an empty field (null) from a quoted one ("").
+_NO_VALUE = "\ufffe\uffff"
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, infer: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    infer: bool = False,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read a headed CSV file or folder.
 
-    With a ``schema`` no inference pass is made; quoted fields may hold separators, quotes
-    and line breaks.  ``infer=True`` asks Spark to guess types, which costs an extra scan.
+    An empty field is null and a quoted empty one is empty text.  Quoted fields may hold
+    separators and quotes, and also line breaks unless ``line_breaks`` is False, which lets
+    many tasks share one large file.  With a ``schema`` no inference pass is made and a field
+    that doesn't fit its type fails the job.  ``infer=True`` asks Spark to guess types, which
+    costs an extra scan.
     """
     reader = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
+        .option("lineSep", "\n")
+        .option("nullValue", _NO_VALUE)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
     if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
+        reader = reader.schema(schema).option("enforceSchema", False).option("mode", "FAILFAST")
     elif infer:
         reader = reader.option("inferSchema", True)
     return reader.csv(path)
