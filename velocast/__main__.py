@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from velocast.plans import exploration, export, features, ingest, passengers, quality, regression, streams
+from velocast.plans import exploration, export, features, forecast, ingest, passengers, quality, regression, streams
 
 JOBS = {
     "rentals_ingest": ingest.rentals_ingest,
@@ -27,6 +27,9 @@ JOBS = {
     "hourly_weather": features.hourly_weather,
     "joined_feature_table": features.joined_feature_table,
     "ml_ready_dataset": features.ml_ready_dataset,
+    "ml_ready_from_csv": features.ml_ready_from_csv,
+    "next_day_station_forecast": forecast.next_day_station_forecast,
+    "demand_forecast_backtest": forecast.demand_forecast_backtest,
     "feature_csv_export": export.feature_csv_export,
     "demand_regression_train_eval": regression.demand_regression_train_eval,
     "demand_model_comparison": regression.demand_model_comparison,
