@@ -16,7 +16,7 @@ from velocast.llm.fingerprints import combine, fingerprint, fingerprint_with_edi
 from velocast.llm.host_trust import judge_urls
 from velocast.llm.language import UNKNOWN, fit_language_model, identify_language
 from velocast.llm.mixing import mix_sources
-from velocast.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from velocast.llm.near_duplicates import _groups, drop_near_duplicates, near_duplicates
 from velocast.llm.packing import pack_documents
 from velocast.llm.quality import fit_quality, quality_score, text_statistics
 from velocast.llm.ranked_search import search
@@ -100,6 +100,16 @@ def test_large_group_of_edited_copies(spark):
     assert all(found[1000 + i] == 1000 + i for i in range(100))
 
 
+def test_partners_meet_though_each_shared_value_has_another_first_document(spark):
+    """Documents 900 and 901 share all sketch values, each of them with another earlier pair."""
+    rows = [(i, 500, [i // 2 * 100 + j for j in range(32)]) for i in range(64)]
+    rows += [(900 + i, 5000, [pair * 100 for pair in range(32)]) for i in range(2)]
+    groups = _groups(spark.createDataFrame(rows, "doc_id long, n_shingles long, sketch array<long>")).collect()
+    hubs = {i: {g.hub for g in groups if g.doc_id == i} for i in range(902)}
+    assert hubs[900] & hubs[901]
+    assert all(hubs[i] & hubs[i + 1] for i in range(0, 64, 2))
+
+
 def test_fingerprints(spark, odd, empty):
     assert fingerprint("a b c d\ne f") == fingerprint("e f\na b c d") != fingerprint("e f\na b c")
     assert combine(fingerprint("a b\nc d"), fingerprint("c d"), -1) == fingerprint("a b")

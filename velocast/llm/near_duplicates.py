@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocast.llm.components import connected_components
@@ -129,7 +129,8 @@ def _groups(leaders: DataFrame) -> DataFrame:
     Documents that share a retained value meet in the group of the smallest id that has it.
     A document stays only where it can have a partner: half of its values must be retained
     elsewhere too, and common values count only for documents that consist mostly of them
-    (other partners share a rarer value).
+    (other partners share a rarer value).  A group with which it shares hardly a value is left
+    out, unless many of its values lie in such groups: two partners then still meet elsewhere.
     """
     postings = leaders.select(
         "doc_id", "n_shingles", F.size("sketch").alias("kept_values"), F.explode("sketch").alias("value")
@@ -149,13 +150,23 @@ def _groups(leaders: DataFrame) -> DataFrame:
     usable = shared.join(able, "doc_id").where(~common | F.col("mostly_common"))
     usable = stored(usable.select("value", "doc_id", "n_shingles", "kept_values"), "usable")
     hubs = usable.groupBy("value").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    least = F.ceil(F.first("kept_values") / 16)
-    return (
+    met = (
         usable.join(hubs.select("value", "hub"), "value")
         .groupBy("hub", "doc_id")
-        .agg(F.first("n_shingles").alias("n_shingles"), (F.count("*") >= least).alias("enough"))
-        .where("enough")
-        .drop("enough")
+        .agg(
+            F.first("n_shingles").alias("n_shingles"),
+            F.count("*").alias("n_values"),
+            (F.count("*") < F.ceil(F.first("kept_values") / 16)).alias("slight"),
+        )
+    )
+    # A document has at most as many groups as retained values.
+    own = Window.partitionBy("doc_id")
+    slight_values = F.sum(F.when(F.col("slight"), F.col("n_values")).otherwise(0)).over(own)
+    scattered = slight_values * 8 >= F.sum("n_values").over(own)
+    return (
+        met.withColumn("scattered", scattered)
+        .where(~F.col("slight") | F.col("scattered"))
+        .select("hub", "doc_id", "n_shingles")
     )
 
 
