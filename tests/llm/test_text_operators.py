@@ -17,7 +17,7 @@ from velocast.llm.host_trust import judge_urls
 from velocast.llm.language import UNKNOWN, fit_language_model, identify_language
 from velocast.llm.mixing import mix_sources
 from velocast.llm.near_duplicates import _groups, drop_near_duplicates, near_duplicates
-from velocast.llm.packing import pack_documents
+from velocast.llm.packing import _numbered_copies, pack_documents
 from velocast.llm.quality import fit_quality, quality_score, text_statistics
 from velocast.llm.ranked_search import search
 from velocast.llm.toxicity import fit_toxicity, toxicity
@@ -204,6 +204,19 @@ def test_packing_places_every_token_once(odd, empty):
     assert pack_documents(empty, path).count() == 0
 
 
+def test_many_equal_rows_are_packed_in_several_shards(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(None, None)] * 400 + [(1, "one two three")] * 300 + [(i, prose(i, 20)) for i in range(2, 102)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    pieces = pack_documents(docs, path, window=64, shard_documents=80).toPandas()
+    starts = pieces[pieces.start == 0]
+    assert len(starts) == 800 and (starts.doc_id == 1).sum() == 300 and starts.doc_id.isna().sum() == 400
+    assert (starts.sequence_id // 2**32).value_counts().max() < 160
+    whole = starts.doc_tokens.sum()
+    assert pieces.length.sum() == whole
+    assert [r.copy for r in _numbered_copies(docs.where("doc_id = 1"), step=7).orderBy("copy").collect()] == list(range(300))
+
+
 def test_mixing_reaches_target_weights(spark, odd, empty):
     rows = [(i, f"text {i:05}", "big" if i % 10 else "small") for i in range(5000)] + [(-1, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -35,12 +35,18 @@ def pack_documents(
     A document is its token ids followed by ``end_id``; null texts count as empty.  Returns
     one row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``,
     ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` in
-    the sequence.  Every row is packed, also rows that repeat an id.  ``tokenizer_path``
-    names a file that every executor can open.
+    the sequence.  Every row is packed, also rows that repeat an id; many equal rows are
+    spread over the shards.  ``tokenizer_path`` names a file that every executor can open.
     """
-    n_shards = max(1, -(-docs.count() // shard_documents))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)))
+    repeats = rows.groupBy("doc_id", F.xxhash64("text").alias("text_hash")).agg(F.count("*").alias("n"))
+    total, most = repeats.agg(F.sum("n"), F.max("n")).first()
+    n_shards = max(1, -(-(total or 0) // shard_documents))
+    key = ["doc_id", "text"]
+    if n_shards > 1 and most * 8 > shard_documents:
+        rows = _numbered_copies(rows)
+        key.append("copy")
+    rows = rows.select("doc_id", "text", F.pmod(F.xxhash64(*key), F.lit(n_shards)).alias("shard"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -52,6 +58,18 @@ def pack_documents(
     )
 
 
+def _numbered_copies(rows: DataFrame, step: int = 1 << 16) -> DataFrame:
+    """The same rows, equal ones numbered from 0 as ``copy``.
+
+    Equal rows are counted before they are shuffled, and written out again in short runs.
+    """
+    counted = rows.groupBy("doc_id", "text").agg(F.count("*").alias("n"))
+    runs = counted.withColumn("first", F.explode(F.expr(f"sequence(0L, n - 1, {step}L)")))
+    return runs.select(
+        "doc_id", "text", F.explode(F.expr(f"sequence(first, least(first + {step}, n) - 1)")).alias("copy")
+    )
+
+
 def _pack_shard(shard: int, table: pa.Table, tokenizer_path: str, window: int, end_id: int) -> pa.Table:
     # The order in which rows arrive must not matter, or a repeated task would pack differently.
     table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
