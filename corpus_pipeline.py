@@ -19,6 +19,7 @@ from velocast.llm.storage import stored
 from velocast.llm.toxicity import fit_toxicity, toxicity
 
 TOXIC = 0.3
+NEAR_PERCENT = 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,8 +37,8 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group that shares 80% of its word runs."""
+    return drop_near_duplicates(docs, percent=NEAR_PERCENT)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_copy
 from velocast.llm.components import connected_components
 from velocast.llm.fingerprints import combine, fingerprint, fingerprint_with_edits, likeness
 from velocast.llm.host_trust import judge_urls
@@ -100,6 +101,14 @@ def test_large_group_of_edited_copies(spark):
     assert all(found[1000 + i] == 1000 + i for i in range(100))
 
 
+def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    """Four changed words leave 176 of 216 word runs in common, a similarity of 0.81."""
+    base = prose(5, 200).split()
+    edited = [f"changed{i}" if i in (20, 60, 100, 140) else w for i, w in enumerate(base)]
+    docs = table(spark, [(1, " ".join(base)), (2, " ".join(edited)), (3, prose(6, 200))])
+    assert sorted(r.doc_id for r in keep_one_copy(spark, docs, "").collect()) == [1, 3]
+
+
 def test_partners_meet_though_each_shared_value_has_another_first_document(spark):
     """Documents 900 and 901 share all sketch values, each of them with another earlier pair."""
     rows = [(i, 500, [i // 2 * 100 + j for j in range(32)]) for i in range(64)]
