@@ -264,7 +264,7 @@ def test_url_trust(spark):
     rows = [(1, "HTTP://Bad.Test/a?q", ""), (2, "https://www.good.test/p#f", '<a href="http://friend.test/">'), (3, "http://friend.test", None)]
     rows += [(4, "http://good.test/private/x", ""), (5, None, None), (6, "no url", ""), (7, "http://notbad.test/", "")]
     pages = spark.createDataFrame(rows + farm + [(i, "http://bad.test/", "") for i in range(20, 40)], "page_id long, url string, html string")
-    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, rules, threshold=0.4).collect()}
+    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, rules).collect()}
     assert got[1] == ("bad.test", "/a", "bad.test/", "block")
     assert got[2] == ("www.good.test", "/p", "good.test/", "allow")
     assert got[3] == ("friend.test", "", None, "allow")
@@ -275,5 +275,19 @@ def test_url_trust(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 30, 1000])
+def test_link_farms_of_any_size_are_blocked(spark, size):
+    """Also large hosts are, if all their links lead to a blocked host; one link among many is no reason."""
+    rules = {"bad.test/": "block", "part.test/x/": "block"}
+    rows = [(0, "http://bad.test/", ""), (1, "http://part.test/x/", ""), (2, "http://part.test/y", ""), (3, "http://part.test/z", "")]
+    rows += [(10 + i, f"http://farm{i}.test/", '<a href="http://bad.test/x">') for i in range(size)]
+    rows += [(5000 + i, "http://large.test/", '<a href="http://bad.test/x">') for i in range(500)]
+    many = "".join(f'<a href="http://site{i}.test/">' for i in range(20))
+    rows += [(9000, "http://news.test/", many + '<a href="http://bad.test/">')]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    allowed = {r.page_id for r in judge_urls(pages, rules).collect() if r.verdict == "allow"}
+    assert allowed == {2, 3, 9000}
+
+
 def test_checksums_of_pieces(spark):
     assert spark.range(1).select(F.crc32(F.lit(b"\x01\x00\x00\x00")).alias("c")).first().c == zlib.crc32(b"\x01\x00\x00\x00")

@@ -1,8 +1,9 @@
 """URL filters: host rules, and trust propagated over the link graph for all other hosts.
 
 Pages that a rule allows or blocks are seeds.  Trust walks along links (a trusted host
-vouches for the hosts it links to); distrust walks against them (a host that links to a
-blocked one is suspect).  Both are personalised PageRank over the host graph.
+vouches for the hosts it links to) as personalised PageRank over the host graph.  Distrust
+goes against them: it is the chance that a damped random walk along a host's links comes to a
+blocked host, so it depends neither on the host's size nor on how many others link there.
 """
 
 from __future__ import annotations
@@ -50,10 +51,9 @@ def judge_urls(
 
     ``rules`` map ``domain/path`` to ``allow`` or ``block``; the longest that fits decides.
     They become part of the plan, so keep them to some hundreds.  A page that no rule fits
-    is blocked if its host's risk reaches ``threshold``.  The risk is the host's distrust
-    over the sum of its distrust, its trust and its pages without a rule, all counted in
-    pages.  Hosts that nothing is known of, and urls that are null or have no ``://``, have
-    risk 0.
+    is blocked if its host's risk reaches ``threshold``.  The risk is the host's distrust (0 to
+    1), halved by as much trust as hosts have on average, and lowered further by more.  Hosts
+    that nothing is known of, and urls that are null or have no ``://``, have risk 0.
     """
     rule = matching_rule(F.col("host"), F.col("path"), list(rules))
     decided = reduce(lambda c, r: F.when(F.col("rule") == r, rules[r]).otherwise(c), rules, F.lit(None))
@@ -103,32 +103,42 @@ def host_links(pages: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def host_risks(hosts: DataFrame, links: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:
-    """``(host, risk)`` from two personalised PageRank walks that run side by side."""
-    backward = links.select(F.lit("distrust").alias("walk"), F.col("dst").alias("src"), F.col("src").alias("dst"), "n")
-    edges = links.select(F.lit("trust").alias("walk"), "src", "dst", "n").unionByName(backward)
-    weights = edges.groupBy("walk", "src").agg(F.sum("n").alias("total"))
-    edges = stored(
-        edges.groupBy("walk", "src", "dst")
+    """``(host, risk)`` from a walk of trust and one of distrust that run side by side.
+
+    Hosts most of whose pages are blocked have distrust 1; a rule for a small part of a host
+    says nothing about the rest.
+    """
+    weights = links.groupBy("src").agg(F.sum("n").alias("total"))
+    shares = (
+        links.groupBy("src", "dst")
         .agg(F.sum("n").alias("n"))
-        .join(weights, ["walk", "src"])
-        .select("walk", F.col("src").alias("host"), "dst", (F.col("n") / F.col("total")).alias("share")),
-        "edges",
+        .join(weights, "src")
+        .select("src", "dst", (F.col("n") / F.col("total")).alias("share"))
     )
-    seeds = hosts.select("host", F.expr("stack(2, 'trust', allowed, 'distrust', blocked) as (walk, pages)"))
-    seeds = seeds.where("pages > 0").select("walk", "host", F.col("pages").cast("double").alias("mass"))
-    start = seeds.withColumn("mass", F.col("mass") * (1 - damping))
+    # Both walks weigh a link by its share of all links of the host that made it.
+    both = F.expr("stack(2, 'trust', src, dst, 'distrust', dst, src) as (walk, host, dst)")
+    edges = stored(shares.select(both, "share"), "edges")
+    mostly_blocked = F.expr("if(blocked > allowed + open, 1, 0)")
+    seeds = hosts.withColumn("bad", mostly_blocked).select(
+        "host", F.expr("stack(2, 'trust', double(allowed), 'distrust', double(bad)) as (walk, mass)")
+    )
+    seeds = seeds.where("mass > 0").select("walk", "host", "mass")
+    start = seeds.withColumn("mass", F.when(F.col("walk") == "trust", F.col("mass") * (1 - damping)).otherwise(1.0))
     mass = seeds
     for i in range(rounds):
         passed = mass.join(edges, ["walk", "host"]).select(
             "walk", F.col("dst").alias("host"), (F.col("mass") * F.col("share") * damping).alias("mass")
         )
         mass = start.unionByName(passed).groupBy("walk", "host").agg(F.sum("mass").alias("mass"))
+        mass = mass.withColumn(
+            "mass", F.when(F.col("walk") == "trust", F.col("mass")).otherwise(F.least("mass", F.lit(1.0)))
+        )
         if i % 4 == 3 or i == rounds - 1:
             mass = stored(mass, "mass")
     ranks = mass.groupBy("host").agg(
         F.sum(F.when(F.col("walk") == "trust", F.col("mass")).otherwise(0.0)).alias("trust"),
         F.sum(F.when(F.col("walk") == "distrust", F.col("mass")).otherwise(0.0)).alias("distrust"),
     )
-    known = ranks.join(hosts.select("host", "open"), "host", "left")
-    total = F.col("trust") + F.col("distrust") + F.coalesce("open", F.lit(0))
-    return known.select("host", (F.col("distrust") / total).alias("risk"))
+    mean = (ranks.agg(F.sum("trust")).first()[0] or 0.0) / max(1, hosts.count())
+    vouched = F.col("trust") / mean if mean else F.lit(0.0)
+    return ranks.select("host", (F.col("distrust") / (1 + vouched)).alias("risk"))
