@@ -213,6 +213,22 @@ def test_packing_places_every_token_once(odd, empty):
     assert pack_documents(empty, path).count() == 0
 
 
+def test_similar_documents_share_a_window_wherever_they_are(spark):
+    """Twenty families of four texts each, far apart among 2000 others, are packed side by side."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    subjects = [" ".join(f"subject{f}x{j}" for j in range(6)) for f in range(20)]
+    texts = {i: prose(i, 30) for i in range(2080)}
+    family = {f * 97 + m * 20: f for f in range(20) for m in range(4)}
+    assert len(family) == 80
+    rows = [(i, t + " " + subjects[family[i]] if i in family else t) for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    pieces = pack_documents(docs, path, window=1024, shard_documents=50).toPandas()
+    shard = {r.doc_id: r.sequence_id >> 32 for r in pieces.itertuples()}
+    assert len(set(shard.values())) > 20
+    together = sum(len({shard[i] for i in family if family[i] == f}) == 1 for f in range(20))
+    assert together == 20
+
+
 def test_many_equal_rows_are_packed_in_several_shards(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [(None, None)] * 400 + [(1, "one two three")] * 300 + [(i, prose(i, 20)) for i in range(2, 102)]

@@ -1,7 +1,8 @@
 """Pack documents into training sequences next to lexically similar ones.
 
-Documents are dealt to shards.  Within a shard an inverted index with BM25 weights finds,
-for the document that opens a window, the unused documents closest to it; they fill the
+Documents are dealt to shards by content: each goes where the most documents share one of its
+weightiest words.  Within a shard an inverted index with BM25 weights, whose word rarity and
+mean length are those of all documents, finds, for the document that opens a window, the unused documents closest to it; they fill the
 window in that order.  The document that crosses the end of the window continues in the
 next one and becomes its seed.  So no document is repeated or dropped, and nothing is left
 empty: the last, shorter window of a shard is cut into pieces of power-of-two length.
@@ -9,16 +10,24 @@ empty: the last, shorter window of a shard is cut into pieces of power-of-two le
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocast.llm.hashing import blocks
-from velocast.llm.tokenizing import word_tokenizer
+from velocast.llm.storage import stored
+from velocast.llm.tokenizing import word_hashes, word_tokenizer
 
 SHARD_DOCUMENTS = 512
 K1, B = 1.2, 0.75
+# Words whose document counts every task holds, the most widespread ones; 12 bytes each.
+COUNTED_WORDS = 2_000_000
+# Weightiest words of a document that may decide its shard.
+LEADING_WORDS = 8
 
 
 def pack_documents(
@@ -46,11 +55,17 @@ def pack_documents(
     if n_shards > 1 and most * 8 > shard_documents:
         rows = _numbered_copies(rows)
         key.append("copy")
-    rows = rows.select("doc_id", "text", F.pmod(F.xxhash64(*key), F.lit(n_shards)).alias("shard"))
+    vocabulary = _count_words(rows, total or 0)
+    rows = rows.select("doc_id", "text", F.xxhash64(*key).alias("spread"))
+    if n_shards > 1:
+        rows = _deal_by_content(rows, vocabulary, shard_documents)
+    else:
+        rows = rows.withColumn("shard", F.lit(0).cast("long"))
+    rows = rows.select("doc_id", "text", "shard")
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        return _pack_shard(key[0].as_py(), table, tokenizer_path, window, end_id)
+        return _pack_shard(key[0].as_py(), table, tokenizer_path, window, end_id, vocabulary)
 
     return rows.groupBy("shard").applyInArrow(
         pack,
@@ -70,7 +85,135 @@ def _numbered_copies(rows: DataFrame, step: int = 1 << 16) -> DataFrame:
     )
 
 
-def _pack_shard(shard: int, table: pa.Table, tokenizer_path: str, window: int, end_id: int) -> pa.Table:
+@dataclass
+class _Vocabulary:
+    """In how many of all documents each word is found; words left out are in ``fewer`` at most."""
+
+    words: np.ndarray  # sorted hashes
+    counts: np.ndarray
+    fewer: int
+    documents: int
+    mean_length: float
+
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """Place of each word in ``words``, or -1."""
+        if not len(self.words):
+            return np.full(len(words), -1)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, at, -1)
+
+    def weights(self, places: np.ndarray, uses: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """BM25 weights of words used so often in documents of these lengths."""
+        found = np.append(self.counts, self.fewer)[places]
+        rarity = np.log1p((self.documents - found + 0.5) / (found + 0.5))
+        return rarity * uses * (K1 + 1) / (uses + K1 * (1 - B + B * lengths / max(self.mean_length, 1e-9)))
+
+
+def _word_uses(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(distinct words, word, document, uses)``: the last three for each word of each document."""
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    words, word = np.unique(hashes, return_inverse=True)
+    pairs, uses = np.unique(word.astype(np.int64) * len(lengths) + owner, return_counts=True)
+    return words, *np.divmod(pairs, len(lengths)), uses
+
+
+def _count_words(rows: DataFrame, documents: int, most: int = COUNTED_WORDS) -> _Vocabulary:
+    """Count the documents of each word; rare words are left out where there are too many."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in blocks(batch.column(0)):
+                hashes, first = word_hashes(data, offsets)
+                words, word, _, _ = _word_uses(hashes, np.diff(first))
+                # The row without a word counts all words.
+                found = pa.array([*words.view(np.int64).tolist(), None], pa.int64())
+                n = np.append(np.bincount(word, minlength=len(words)), len(hashes))
+                yield pa.RecordBatch.from_arrays([found, pa.array(n, pa.int64())], names=["word", "n"])
+
+    counted = rows.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = stored(counted.where("n > 1 or word is null"), "word-counts")
+    length = counted.where("word is null").agg(F.sum("n")).first()[0] or 0
+    shared = counted.where("word is not null")
+    least, held = 2, 0
+    for level in shared.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).collect():
+        held += level.words
+        if held > most:
+            least = level.n + 1
+            break
+    table = shared.where(F.col("n") >= least).toArrow()
+    words = table["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    counts = table["n"].to_numpy()[order].astype(np.int32)
+    return _Vocabulary(words[order], counts, least - 1, documents, length / max(documents, 1))
+
+
+def _deal_by_content(rows: DataFrame, vocabulary: _Vocabulary, shard_documents: int) -> DataFrame:
+    """``rows`` with a ``shard`` of about ``shard_documents`` rows that share weighty words.
+
+    Every document names its weightiest words and follows the one that most others name too,
+    of those that a shard can hold.  Followers of one word stay together; only if they are more
+    than a shard holds they are spread over several by ``spread``.
+    """
+    n_words = len(vocabulary.words)
+
+    @F.arrow_udf("array<int>")
+    def leading(text: pa.Array) -> pa.Array:
+        out = [np.zeros((0, LEADING_WORDS), np.int32)]
+        for _, data, offsets in blocks(text):
+            hashes, first = word_hashes(data, offsets)
+            lengths = np.diff(first)
+            words, word, document, uses = _word_uses(hashes, lengths)
+            place = vocabulary.places(words)[word]
+            known = place >= 0
+            place, document, uses = place[known], document[known], uses[known]
+            weight = vocabulary.weights(place, uses, lengths[document])
+            order = np.lexsort((place, -weight, document))
+            place, document = place[order], document[order]
+            rank = np.arange(len(place)) - np.searchsorted(document, document)
+            top = rank < LEADING_WORDS
+            # The last place stands for no word.
+            named = np.full((len(lengths), LEADING_WORDS), n_words, np.int32)
+            named[document[top], rank[top]] = place[top]
+            out.append(np.sort(named, axis=1))
+        flat = np.concatenate(out).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, LEADING_WORDS, dtype=np.int32), pa.array(flat))
+
+    def totals(words: DataFrame) -> np.ndarray:
+        found = words.groupBy("word").agg(F.count("*").alias("n")).toArrow()
+        out = np.zeros(n_words + 1, np.int64)
+        out[found["word"].to_numpy()] = found["n"].to_numpy()
+        return out
+
+    rows = stored(rows.withColumn("leading", leading("text")), "leading-words")
+    named = totals(rows.select(F.explode("leading").alias("word")).where(F.col("word") < n_words))
+    # Words that too many name come after all others, and no word last.
+    appeal = np.where(named <= shard_documents, named, -named)
+    appeal[n_words] = np.iinfo(np.int64).min
+
+    def followed(leading: pa.Array) -> np.ndarray:
+        words = leading.flatten().to_numpy().reshape(-1, LEADING_WORDS)
+        return words[np.arange(len(words)), appeal[words].argmax(axis=1)]
+
+    @F.arrow_udf("int")
+    def word_of(leading: pa.Array) -> pa.Array:
+        return pa.array(followed(leading), pa.int32())
+
+    followers = totals(rows.select(word_of("leading").alias("word")))
+    first = np.cumsum(followers) - followers
+
+    @F.arrow_udf("long")
+    def shard_of(leading: pa.Array, spread: pa.Array) -> pa.Array:
+        word = followed(leading)
+        size = followers[word]
+        within = np.where(size > shard_documents, spread.to_numpy() % size, size // 2)
+        return pa.array((first[word] + within) // shard_documents, pa.int64())
+
+    return rows.withColumn("shard", shard_of("leading", "spread"))
+
+
+def _pack_shard(
+    shard: int, table: pa.Table, tokenizer_path: str, window: int, end_id: int, vocabulary: _Vocabulary
+) -> pa.Table:
     # The order in which rows arrive must not matter, or a repeated task would pack differently.
     table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     tokenizer = word_tokenizer(tokenizer_path)
@@ -80,7 +223,7 @@ def _pack_shard(shard: int, table: pa.Table, tokenizer_path: str, window: int, e
         documents += [np.append(ids[a:b], np.uint32(end_id)) for a, b in zip(first_id[:-1], first_id[1:])]
         terms += [hashes[a:b] for a, b in zip(first_word[:-1], first_word[1:])]
     lengths = np.array([len(d) for d in documents])
-    order = _neighbour_order(lengths, terms, window)
+    order = _neighbour_order(lengths, terms, window, vocabulary)
 
     stream_end = np.cumsum(lengths[order])
     stream_start = stream_end - lengths[order]
@@ -115,9 +258,11 @@ def _sequence_starts(total: int, window: int) -> np.ndarray:
     return np.array(starts)
 
 
-def _neighbour_order(lengths: np.ndarray, terms: list[np.ndarray], window: int) -> np.ndarray:
+def _neighbour_order(
+    lengths: np.ndarray, terms: list[np.ndarray], window: int, vocabulary: _Vocabulary
+) -> np.ndarray:
     """Order of the documents: each window's seed, then its nearest unused neighbours."""
-    index = _Bm25Index(terms)
+    index = _Bm25Index(terms, vocabulary)
     unused = np.ones(len(lengths), dtype=bool)
     order, filled, next_seed = [], 0, 0
     ranked = iter(())
@@ -139,17 +284,12 @@ def _neighbour_order(lengths: np.ndarray, terms: list[np.ndarray], window: int)
 class _Bm25Index:
     """Inverted index of one shard; words of a single document find nothing and are left out."""
 
-    def __init__(self, documents: list[np.ndarray]) -> None:
+    def __init__(self, documents: list[np.ndarray], vocabulary: _Vocabulary) -> None:
         self.size = len(documents)
-        owner = np.repeat(np.arange(self.size), [len(d) for d in documents])
-        _, term = np.unique(np.concatenate(documents), return_inverse=True)
-        pairs, uses = np.unique(term.astype(np.int64) * self.size + owner, return_counts=True)
-        term, self.document = np.divmod(pairs, self.size)
+        length = np.array([len(d) for d in documents])
+        words, term, self.document, uses = _word_uses(np.concatenate(documents), length)
         frequency = np.bincount(term, minlength=1)
-        length = np.bincount(owner, minlength=self.size)
-        relative = length[self.document] / max(length.mean(), 1e-9)
-        rarity = np.log1p((self.size - frequency + 0.5) / (frequency + 0.5))
-        self.weight = rarity[term] * uses * (K1 + 1) / (uses + K1 * (1 - B + B * relative))
+        self.weight = vocabulary.weights(vocabulary.places(words)[term], uses, length[self.document])
         self.first = np.concatenate([[0], np.cumsum(frequency)])
         shared = frequency[term] > 1
         by_document = np.argsort(self.document[shared], kind="stable")

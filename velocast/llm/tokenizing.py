@@ -111,6 +111,12 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(word hashes, first word of each text)`` of a block, as ``WordTokenizer.encode`` gives them."""
+    starts, ends = _word_parts(data, offsets)
+    return span_hashes(data, starts, ends, lower=True), np.searchsorted(starts, offsets)
+
+
 def _word_parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Spans between white space, also cut where ASCII letters or digits meet punctuation."""
     if not len(data):
