@@ -30,6 +30,8 @@ SKETCH_SIZE = 32
 COMMON = 64
 # Shingles of one block of a group; a task compares two blocks.
 BLOCK_SHINGLES = 400_000
+# Documents of one block; a task holds tables of all pairs of its documents.
+BLOCK_DOCUMENTS = 1000
 
 
 def near_duplicates(
@@ -173,13 +175,7 @@ def _groups(leaders: DataFrame) -> DataFrame:
 def _confirmed_links(texts: DataFrame, groups: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """Compare the documents of each group on their full sets; large groups in pairs of blocks."""
     groups = stored(groups, "groups")
-    sizes = (
-        groups.groupBy("hub")
-        .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
-        .where("n > 1")
-        .select("hub", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
-    )
-    members = groups.select("hub", "doc_id").join(sizes, "hub")
+    members = groups.select("hub", "doc_id").join(_block_counts(groups), "hub")
     members = members.withColumn("block", F.expr("cast(pmod(xxhash64(doc_id), n_blocks) as int)"))
     ids = members.select(F.col("doc_id").alias("wanted")).distinct()
     # Few texts have possible partners; the others stay where they are read.
@@ -216,6 +212,18 @@ def _confirmed_links(texts: DataFrame, groups: DataFrame, percent: int, shingle_
     return meetings.groupBy("hub", "a", "b").applyInArrow(compare, f"left {id_type}, right {id_type}")
 
 
+def _block_counts(groups: DataFrame) -> DataFrame:
+    """``(hub, n_blocks)`` of groups with partners: blocks hold few shingles and few documents."""
+    by_shingles = F.ceil(F.col("total") / BLOCK_SHINGLES)
+    by_documents = F.ceil(F.col("n") / BLOCK_DOCUMENTS)
+    return (
+        groups.groupBy("hub")
+        .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
+        .where("n > 1")
+        .select("hub", F.greatest(by_shingles, by_documents).cast("int").alias("n_blocks"))
+    )
+
+
 def _links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all documents connected by pairs of at least ``percent`` similarity.
 
