@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from velocast.llm.fingerprints import fingerprint_with_edits
 from velocast.llm.host_trust import judge_urls
 from velocast.llm.language import fit_language_model, identify_language
+from velocast.llm.licences import NOTICES, licence_notices
 from velocast.llm.mixing import mix_sources
 from velocast.llm.near_duplicates import near_duplicates
 from velocast.llm.packing import pack_documents
@@ -26,6 +27,11 @@ from velocast.llm.warc import payload_digest, register_warc, write_warc
 from velocast.session import scratch_path
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+LICENCE_PHRASES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 DECISION = 0.3
 
 
@@ -143,3 +149,26 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
     )
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices of every document: where they stand, what they name, and how free the text is."""
+    found = licence_notices(F.col("text"), NOTICES | LICENCE_PHRASES)
+    asked = F.filter("found.notices", lambda n: n["phrase"].isin(list(LICENCE_PHRASES)))
+    docs = _table(spark, data_dir, "documents").select("doc_id", found.alias("found")).withColumn("asked", asked)
+    tagged = F.flatten(F.transform("found.expressions", lambda e: e["labels"]))
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return docs.select(
+        "doc_id",
+        F.col("found.words").alias("n_words"),
+        F.size("asked").cast("long").alias("n_base"),
+        F.array_min("asked.word").alias("first_word"),
+        F.array_max("asked.word").alias("last_word"),
+        joined(F.col("asked.label")).alias("base_labels"),
+        joined(F.concat("found.notices.label", tagged)).alias("labels"),
+        F.col("found.freedom").alias("score"),
+        F.col("found.expressions").alias("expressions"),
+    )
