@@ -17,7 +17,7 @@ from velocast.llm.fingerprints import combine, fingerprint, fingerprint_with_edi
 from velocast.llm.host_trust import judge_urls
 from velocast.llm.language import UNKNOWN, fit_language_model, identify_language
 from velocast.llm.mixing import mix_sources
-from velocast.llm.near_duplicates import _block_counts, _groups, drop_near_duplicates, near_duplicates
+from velocast.llm.near_duplicates import _blocks, _groups, drop_near_duplicates, near_duplicates
 from velocast.llm.packing import _numbered_copies, pack_documents
 from velocast.llm.quality import fit_quality, quality_score, text_statistics
 from velocast.llm.ranked_search import search
@@ -112,11 +112,20 @@ def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
 def test_many_short_texts_of_one_template(spark):
     """A group of short texts is spread over blocks of bounded size, and stays one group."""
     groups = spark.range(20_000).selectExpr("0L as hub", "id as doc_id", "16L as n_shingles")
-    assert _block_counts(groups).first().n_blocks >= 10
+    assert _blocks(groups).first().n_blocks >= 10
     texts = [(i, f"{prose(8, 19)} word{i}") for i in range(3000)]
     assert {r.component_id for r in near_duplicates(table(spark, texts)).collect()} == {0}
 
 
+def test_documents_apart_from_the_leader_of_a_large_group(spark, monkeypatch):
+    """Five texts with a long common part share groups of many blocks, but only copies are linked."""
+    monkeypatch.setattr("velocast.llm.near_duplicates.BLOCK_DOCUMENTS", 7)
+    common = prose(5, 150)
+    texts = [(i, f"{common} {prose(50 + i % 5, 60)} word{i}") for i in range(200)]
+    found = {r.doc_id: r.component_id for r in near_duplicates(table(spark, texts)).collect()}
+    assert found == {i: i % 5 for i in range(200)}
+
+
 def test_partners_meet_though_each_shared_value_has_another_first_document(spark):
     """Documents 900 and 901 share all sketch values, each of them with another earlier pair."""
     rows = [(i, 500, [i // 2 * 100 + j for j in range(32)]) for i in range(64)]

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocast.llm.components import connected_components
@@ -28,9 +28,9 @@ SHINGLE_WORDS = 5
 SKETCH_SIZE = 32
 # Retained values found in more documents than this are treated as common passages.
 COMMON = 64
-# Shingles of one block of a group; a task compares two blocks.
+# Shingles of one block of a group; a task compares at most two blocks.
 BLOCK_SHINGLES = 400_000
-# Documents of one block; a task holds tables of all pairs of its documents.
+# Documents of one block.
 BLOCK_DOCUMENTS = 1000
 
 
@@ -173,10 +173,15 @@ def _groups(leaders: DataFrame) -> DataFrame:
 
 
 def _confirmed_links(texts: DataFrame, groups: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """Compare the documents of each group on their full sets; large groups in pairs of blocks."""
+    """Links that connect the documents of each group as all its similar pairs would.
+
+    Large groups are cut into blocks.  First each block meets one leader of its group, which
+    mostly connects all copies of a text.  Only what stays apart from the leader then meets the
+    other blocks: pairs of documents that are both connected to it would add nothing.
+    """
     groups = stored(groups, "groups")
-    members = groups.select("hub", "doc_id").join(_block_counts(groups), "hub")
-    members = members.withColumn("block", F.expr("cast(pmod(xxhash64(doc_id), n_blocks) as int)"))
+    sizes = _blocks(groups).where("n > 1")
+    members = groups.join(sizes, "hub").withColumn("block", _part("n_blocks"))
     ids = members.select(F.col("doc_id").alias("wanted")).distinct()
     # Few texts have possible partners; the others stay where they are read.
     wanted = texts.where(may_contain(ids, "wanted", F.col("doc_id")))
@@ -189,92 +194,119 @@ def _confirmed_links(texts: DataFrame, groups: DataFrame, percent: int, shingle_
             )
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    sets = wanted.mapInArrow(full_sets, f"doc_id {id_type}, shingles binary")
-    # Each block meets every other block of its group once.
-    meetings = members.join(sets, "doc_id").withColumn(
-        "other", F.explode(F.expr("sequence(0, n_blocks - 1)"))
-    )
-    meetings = meetings.select(
-        "hub",
-        F.least("block", "other").alias("a"),
-        F.greatest("block", "other").alias("b"),
-        "block",
-        "doc_id",
-        "shingles",
-    )
+    sets = stored(wanted.mapInArrow(full_sets, f"doc_id {id_type}, shingles binary"), "sets")
 
     def compare(table: pa.Table) -> pa.Table:
-        ids = table["doc_id"].to_numpy()
-        sets = [np.frombuffer(s, dtype=np.uint64) for s in table["shingles"].to_pylist()]
-        left, right = _links(sets, percent)
-        return pa.table({"left": ids[left], "right": ids[right]})
+        order = np.argsort(~table["leads"].to_numpy(), kind="stable")
+        ids = table["doc_id"].to_numpy()[order]
+        shingles = table["shingles"]
+        left, right = _links([np.frombuffer(shingles[int(i)].as_buffer(), dtype=np.uint64) for i in order], percent)
+        return pa.table({"hub": table["hub"].slice(0, len(left)), "left": ids[left], "right": ids[right]})
+
+    def compared(meetings: DataFrame, *together: str) -> DataFrame:
+        links = meetings.join(sets, "doc_id").groupBy("hub", *together)
+        return links.applyInArrow(compare, f"hub {id_type}, left {id_type}, right {id_type}")
+
+    columns = ["hub", "block", "doc_id", "leads"]
+    visits = sizes.where("n_blocks > 1").withColumn("doc_id", F.col("leader")).withColumn("leads", F.lit(True))
+    visits = visits.withColumn("block", _each("n_blocks")).where(F.col("block") != _part("n_blocks"))
+    meetings = members.withColumn("leads", F.col("doc_id") == F.col("leader")).select(columns)
+    links = stored(compared(meetings.unionByName(visits.select(columns)), "block"), "leader_links")
+
+    large = members.where("n_blocks > 1")
+    reached = links.select("hub", F.col("left").alias("doc_id"), F.col("right").alias("leader"))
+    apart = large.where("doc_id <> leader").join(reached, ["hub", "doc_id", "leader"], "left_anti")
+    apart = stored(apart.select("hub", "doc_id", "n_shingles", "n_blocks", "block"), "apart")
+    if not apart.head(1):
+        return links
+    parts = _blocks(apart).select("hub", F.col("n_blocks").alias("n_parts"))
+    columns = ["hub", "part", "block", "doc_id"]
+    visits = apart.join(parts, "hub").withColumn("part", _part("n_parts")).withColumn("other", _each("n_blocks"))
+    visits = visits.where("other <> block").drop("block").withColumnRenamed("other", "block")
+    meetings = large.join(parts, "hub").withColumn("part", _each("n_parts")).select(columns)
+    meetings = meetings.unionByName(visits.select(columns)).withColumn("leads", F.lit(False))
+    return links.unionByName(compared(meetings, "part", "block"))
+
+
+def _blocks(groups: DataFrame) -> DataFrame:
+    """``(hub, n, n_blocks, leader)``: blocks hold few shingles and few documents."""
+    by_shingles = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
+    by_documents = F.ceil(F.count("*") / BLOCK_DOCUMENTS)
+    return groups.groupBy("hub").agg(
+        F.count("*").alias("n"),
+        F.greatest(by_shingles, by_documents).alias("n_blocks"),
+        F.min("doc_id").alias("leader"),
+    )
 
-    return meetings.groupBy("hub", "a", "b").applyInArrow(compare, f"left {id_type}, right {id_type}")
 
+def _part(n: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(n))
 
-def _block_counts(groups: DataFrame) -> DataFrame:
-    """``(hub, n_blocks)`` of groups with partners: blocks hold few shingles and few documents."""
-    by_shingles = F.ceil(F.col("total") / BLOCK_SHINGLES)
-    by_documents = F.ceil(F.col("n") / BLOCK_DOCUMENTS)
-    return (
-        groups.groupBy("hub")
-        .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
-        .where("n > 1")
-        .select("hub", F.greatest(by_shingles, by_documents).cast("int").alias("n_blocks"))
-    )
+
+def _each(n: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
 
 
 def _links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join all documents connected by pairs of at least ``percent`` similarity.
+    """Links from documents to the first one that pairs of at least ``percent`` similarity lead to.
 
-    The union sketch first rules out pairs that are clearly unlike; the others are decided
-    on full sets.  Only a spanning star per connected group is returned.
+    A document takes all that are like it out of the waiting ones.  They are compared with what
+    still waits, so copies of one text need few comparisons, and memory grows with the sets alone.
     """
-    sizes = np.array([len(s) for s in sets])
-    shared = _overlaps([s[:SKETCH_SIZE] for s in sets])
-    kept = np.minimum(sizes, SKETCH_SIZE)
-    # Up to the smaller of two sketches' largest values, both sketches are complete.
-    last = np.array([s[k - 1] if n > k else np.uint64(2**64 - 1) for s, k, n in zip(sets, kept, sizes)])
-    below = np.stack([np.searchsorted(s[:SKETCH_SIZE], last, side="right") for s in sets])
-    union = np.minimum(below, below.T) + np.minimum(kept[:, None], kept[None, :]) - shared
-    likely = shared * 2 >= union
-    np.fill_diagonal(likely, False)
-    rows = np.flatnonzero(likely.any(axis=1))
-    if not len(rows):
-        return rows, rows
-    full = _overlaps([sets[i] for i in rows])
-    unions = sizes[rows][:, None] + sizes[rows][None, :] - full
-    alike = likely[np.ix_(rows, rows)] & (100 * full >= percent * unions)
-    label = np.arange(len(rows))
-    while True:
-        lower = np.where(alike, label[None, :], len(rows)).min(axis=1)
-        lower = np.minimum(lower, label)
-        lower = lower[lower]
-        if (lower == label).all():
-            break
-        label = lower
-    moved = np.flatnonzero(label != np.arange(len(rows)))
-    return rows[moved], rows[label[moved]]
-
-
-def _overlaps(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
-    """Sizes of all pairwise intersections, as products of 0/1 incidence matrices."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    # A value of a single set adds to no overlap but the set's own.
-    rank = np.cumsum(count > 1) - 1
-    several = count[column] > 1
-    owner, column = owner[several], rank[column[several]]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    out = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    n_columns = int(column[-1]) + 1 if len(column) else 0
-    for start in range(0, n_columns, width):
-        a, b = np.searchsorted(column, [start, start + width])
-        part = np.zeros((len(sets), min(width, n_columns - start)), dtype=np.float32)
-        part[owner[a:b], column[a:b] - start] = 1
-        out += part @ part.T
-    return out.astype(np.int64)
+    alike = _Comparison(sets, percent).alike
+    waiting = np.arange(len(sets))
+    left, right = [], []
+    while len(waiting):
+        first, waiting = waiting[0], waiting[1:]
+        reached = [first]
+        while reached and len(waiting):
+            places = alike(reached.pop(), waiting)
+            found = waiting[places]
+            waiting = np.delete(waiting, places)
+            reached.extend(found)
+            left.extend(found)
+            right.extend([first] * len(found))
+    return np.array(left, dtype=np.int64), np.array(right, dtype=np.int64)
+
+
+class _Comparison:
+    """Compares one set with many.  Values are numbered in order; a sketch is a set's first ones."""
+
+    def __init__(self, sets: list[np.ndarray], percent: int) -> None:
+        self.percent = percent
+        self.sizes = np.array([len(s) for s in sets])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        _, self.values = np.unique(np.concatenate(sets), return_inverse=True)
+        blank = len(self.values)
+        place = np.arange(SKETCH_SIZE)
+        filled = place < self.sizes[:, None]
+        self.sketches = np.full(filled.shape, blank)
+        self.sketches[filled] = self.values[(self.starts[:, None] + place)[filled]]
+        # Up to this value a sketch holds all of its set.
+        self.last = np.where(self.sizes > SKETCH_SIZE, self.sketches[:, -1], blank - 1)
+        self.marked = np.zeros(blank + 1, dtype=bool)
+
+    def alike(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Places in ``others`` of the sets that are like set ``one``.
+
+        The union of two sketches first rules out what is clearly unlike; full sets decide.
+        """
+        own = self.values[self.starts[one] : self.starts[one] + self.sizes[one]]
+        retained, sketches = own[:SKETCH_SIZE], self.sketches[others]
+        self.marked[retained] = True
+        shared = self.marked[sketches].sum(axis=1)
+        union = np.searchsorted(retained, self.last[others], side="right") - shared
+        union += (sketches <= self.last[one]).sum(axis=1)
+        likely = np.flatnonzero(shared * 2 >= union)
+        if len(likely):
+            self.marked[own] = True
+            sizes = self.sizes[others[likely]]
+            starts = np.cumsum(sizes) - sizes
+            places = np.repeat(self.starts[others[likely]] - starts, sizes) + np.arange(sizes.sum())
+            overlap = np.add.reduceat(self.marked[self.values[places]], starts, dtype=np.int64)
+            likely = likely[100 * overlap >= self.percent * (sizes + len(own) - overlap)]
+        self.marked[own] = False
+        return likely
 
 
 def _shingle_sets(
