@@ -182,6 +182,20 @@ def test_toxicity_finds_the_offending_sentence(spark, odd, empty):
     assert fit_toxicity(empty, labels).value[-1] == -np.inf
 
 
+def test_toxicity_does_not_grow_with_length(spark):
+    """Clean texts of 200,000 characters pass; one sentence with a made-up insult in them is found."""
+    bad = {i: i % 3 == 0 for i in range(150)}
+    texts = [(i, prose(i, 60) + (". you zorkvex there. " if bad[i] else ". ") + prose(i + 500, 40)) for i in bad]
+    labels = spark.createDataFrame([(i, int(b)) for i, b in bad.items()], "doc_id long, toxic int")
+    weights = fit_toxicity(table(spark, texts), labels)
+    half = [prose(3000 + i, 20_000) for i in range(4)]
+    long = [(i, f"{h}. {h}") for i, h in enumerate(half)] + [(10 + i, f"{h}. you zorkvex there. {h}") for i, h in enumerate(half)]
+    assert min(len(t) for _, t in long) > 200_000
+    for r in table(spark, long).select("doc_id", "text", toxicity(F.col("text"), weights).alias("t")).collect():
+        assert (r.t.score >= 0.3) == (r.doc_id >= 10)
+        assert [r.text[s.start : s.start + s.length].strip() for s in r.t.sentences] == ["you zorkvex there."] * (r.doc_id >= 10)
+
+
 def test_quality(spark, odd, empty):
     """Shouted text is the bad class."""
     texts = [(i, prose(i, 80) if i % 2 else prose(i, 80).upper().replace(" ", "!! ")) for i in range(80)]

@@ -3,6 +3,9 @@
 Each sentence has a probability of being toxic, and a document is toxic if any of its
 sentences is (noisy-or).  Training sees only document labels, yet the fitted sentence
 scores point to the offending sentences.
+
+Before its words are seen, a text is as likely toxic if it is long as if it is short.  So the
+odds of each sentence are divided by the number of sentences in its text.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from velocast.llm.hashing import blocks, characters, gram_buckets, letters_only
 GRAM_SIZE = 4
 BUCKET_BITS = 18
 SAMPLE_PER_CLASS = 1000
+# How many missed toxic documents weigh as much as one clean document that is flagged.
+CLEAN_WEIGHT = 4.0
 _ENDS_SENTENCE = np.array([ord(c) for c in ".!?\n。！？"], dtype=np.uint32)
 
 
@@ -134,13 +139,14 @@ def _fit_noisy_or(
     used, gram, n_uses = np.unique(gram[chosen], return_inverse=True, return_counts=True)
     # Steps grow for rarer grams, though less than their rarity.
     rate = 2 / np.sqrt(n_uses / len(toxic))
+    prior = -np.log(counts)[owner]
     w, bias, decay = np.zeros(len(used)), -4.0, 1e-5
     speed, bias_speed = np.zeros(len(used)), 0.0
     for _ in range(steps):
-        z = bias + np.bincount(sentence, weights=w[gram], minlength=len(owner))
+        z = prior + bias + np.bincount(sentence, weights=w[gram], minlength=len(owner))
         p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
         clean = np.exp(np.add.reduceat(np.log1p(-np.minimum(p, 1 - 1e-12)), first))
-        slope = np.where(toxic, clean / np.maximum(1 - clean, 1e-12), -1.0)[owner] * p / len(toxic)
+        slope = np.where(toxic, clean / np.maximum(1 - clean, 1e-12), -CLEAN_WEIGHT)[owner] * p / len(toxic)
         speed = 0.9 * speed + rate * (np.bincount(gram, weights=slope[sentence], minlength=len(used)) - decay * w)
         bias_speed = 0.9 * bias_speed + 0.6 * slope.sum()
         w += speed
@@ -173,9 +179,11 @@ def _judge(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray, threshold
     weighty = np.flatnonzero(weights[grams])
     pairs = np.unique(sentence[weighty].astype(np.int64) << BUCKET_BITS | grams[weighty])
     sentence, grams = pairs >> BUCKET_BITS, pairs & ((1 << BUCKET_BITS) - 1)
+    owner = np.searchsorted(first, starts, side="right") - 1
+    n_sentences = np.bincount(owner, weights=lettered, minlength=n_texts)
     z = np.bincount(sentence, weights=weights[grams], minlength=len(starts)) + weights[-1]
+    z -= np.log(np.maximum(n_sentences, 1))[owner]
     p = np.where(lettered, 1 / (1 + np.exp(-np.clip(z, -30, 30))), 0.0)
-    owner = np.searchsorted(first, starts, side="right") - 1
     score = -np.expm1(np.bincount(owner, weights=np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=n_texts))
     spans: list[list] = [[] for _ in range(n_texts)]
     ends = np.append(starts[1:], first[-1])
