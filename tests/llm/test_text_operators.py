@@ -336,5 +336,15 @@ def test_link_farms_of_any_size_are_blocked(spark, size):
     assert allowed == {2, 3, 9000}
 
 
+def test_blocked_hosts_leave_their_siblings_alone(spark):
+    """Hosts under one public suffix need have nothing to do with each other."""
+    rules = {f"bad{i}.co.test/": "block" for i in range(20)}
+    names = [*(f"bad{i}" for i in range(20)), "library", "museum"]
+    rows = [(i, f"http://{name}.co.test/", "") for i, name in enumerate(names)]
+    rows += [(100, "http://co.test/", ""), (101, "http://farm.co.test/", '<a href="http://bad1.co.test/">' * 9)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id for r in judge_urls(pages, rules).collect() if r.verdict == "allow"} == {20, 21, 100}
+
+
 def test_checksums_of_pieces(spark):
     assert spark.range(1).select(F.crc32(F.lit(b"\x01\x00\x00\x00")).alias("c")).first().c == zlib.crc32(b"\x01\x00\x00\x00")

@@ -87,7 +87,11 @@ def judge_urls(
 
 
 def host_links(pages: DataFrame, hosts: DataFrame) -> DataFrame:
-    """``(src, dst, n)``: absolute links between hosts, and each host tied to its parent domain."""
+    """``(src, dst, n, walks)``: absolute links between hosts, and each host tied to its parent domain.
+
+    Trust passes both ways between them.  Distrust passes from a parent to its hosts alone, never
+    between siblings, which may share no more than a public suffix.
+    """
     targets = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"(?i)https?://[^\s\"'<>]+"), 0)
     linked = (
         pages.select(host_of(F.col("url")).alias("src"), F.explode(targets).alias("target"))
@@ -99,7 +103,10 @@ def host_links(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     parent = F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1)
     up = hosts.select("host", parent.alias("parent")).where("parent <> ''")
     tree = up.select(F.col("host").alias("src"), F.col("parent").alias("dst"), F.lit(1).cast("long").alias("n"))
-    return linked.unionByName(tree).unionByName(tree.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n"))
+    down = tree.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n")
+    trust, distrust = F.lit("trust"), F.lit("distrust")
+    upward = linked.unionByName(tree).withColumn("walks", F.array(trust, distrust))
+    return upward.unionByName(down.withColumn("walks", F.array(trust)))
 
 
 def host_risks(hosts: DataFrame, links: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:
@@ -108,16 +115,18 @@ def host_risks(hosts: DataFrame, links: DataFrame, rounds: int = 8, damping: flo
     Hosts most of whose pages are blocked have distrust 1; a rule for a small part of a host
     says nothing about the rest.
     """
-    weights = links.groupBy("src").agg(F.sum("n").alias("total"))
-    shares = (
-        links.groupBy("src", "dst")
-        .agg(F.sum("n").alias("n"))
-        .join(weights, "src")
-        .select("src", "dst", (F.col("n") / F.col("total")).alias("share"))
+    links = links.select(F.explode("walks").alias("walk"), "src", "dst", "n")
+    weights = links.groupBy("walk", "src").agg(F.sum("n").alias("total"))
+    shares = links.groupBy("walk", "src", "dst").agg(F.sum("n").alias("n")).join(weights, ["walk", "src"])
+    # Both walks weigh a link by its share of the links of the host that made it.
+    ahead = F.col("walk") == "trust"
+    shares = shares.select(
+        "walk",
+        F.when(ahead, F.col("src")).otherwise(F.col("dst")).alias("host"),
+        F.when(ahead, F.col("dst")).otherwise(F.col("src")).alias("dst"),
+        (F.col("n") / F.col("total")).alias("share"),
     )
-    # Both walks weigh a link by its share of all links of the host that made it.
-    both = F.expr("stack(2, 'trust', src, dst, 'distrust', dst, src) as (walk, host, dst)")
-    edges = stored(shares.select(both, "share"), "edges")
+    edges = stored(shares, "edges")
     mostly_blocked = F.expr("if(blocked > allowed + open, 1, 0)")
     seeds = hosts.withColumn("bad", mostly_blocked).select(
         "host", F.expr("stack(2, 'trust', double(allowed), 'distrust', double(bad)) as (walk, mass)")
