@@ -156,6 +156,27 @@ def test_fingerprints(spark, odd, empty):
     assert fingerprint_with_edits(empty).count() == 0
 
 
+def test_fingerprints_of_alternating_letters_differ():
+    """Sums of powers modulo 2**64 are the same for this sequence and its mirror image."""
+    odd_bits = [bin(i).count("1") % 2 for i in range(1024)]
+    one, other = ("".join(letters[b] for b in odd_bits) for letters in ("ab", "ba"))
+    assert fingerprint(one) != fingerprint(other)
+
+
+def test_toxicity_in_scripts_without_spaces(spark):
+    """The insult is a made-up pair of signs inside sentences without spaces."""
+    signs = "天地人山水火木金土日月星風雨雪花草鳥魚虫"
+    rng = random.Random(5)
+    bad = {i: i % 3 == 0 for i in range(150)}
+    texts = [
+        (i, "。".join("".join(rng.choices(signs, k=12)) for _ in range(6)) + ("龍虎。" if bad[i] else "。")) for i in bad
+    ]
+    labels = spark.createDataFrame([(i, int(b)) for i, b in bad.items() if i < 100], "doc_id long, toxic int")
+    docs = table(spark, texts)
+    score = toxicity(F.col("text"), fit_toxicity(docs, labels))["score"]
+    assert all((r.s >= 0.3) == bad[r.doc_id] for r in docs.select("doc_id", score.alias("s")).collect())
+
+
 def test_languages(spark, odd, empty):
     """Two made-up languages with different letters are told apart on unseen texts."""
     rows = [(prose(i, 30), "aa") for i in range(30)] + [(prose(i, 30).translate(str.maketrans("aeiou", "yëüöä")), "bb") for i in range(30)]
@@ -179,7 +200,7 @@ def test_toxicity_finds_the_offending_sentence(spark, odd, empty):
         assert all("zorkvex" in r.text[s.start : s.start + s.length] for s in r.t.sentences)
     scores = odd.select(toxicity(F.col("text"), weights)["score"].alias("s")).collect()
     assert all(0 <= r.s <= 1 for r in scores)
-    assert fit_toxicity(empty, labels).value[-1] == -np.inf
+    assert fit_toxicity(empty, labels).value.bias == -np.inf
 
 
 def test_toxicity_does_not_grow_with_length(spark):

@@ -4,8 +4,8 @@ Every paragraph hashes to a wide vector and a document's fingerprint is their su
 lane modulo a power of two.  So the order of paragraphs doesn't matter, and a paragraph is
 inserted or deleted by adding or subtracting its vector, without the rest of the text.
 
-The vector has two parts.  ``EXACT_LANES`` 64-bit lanes hash the whole paragraph: they tell
-equal multisets from different ones.  ``LIKENESS_LANES`` 16-bit lanes hold a signed count of
+The vector has two parts.  ``EXACT_LANES`` 64-bit lanes are the BLAKE2 digest of the whole
+paragraph: they tell equal multisets from different ones.  ``LIKENESS_LANES`` 16-bit lanes hold a signed count of
 the paragraph's three-word runs: the distance of two sums measures how many runs differ.
 """
 
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocast.llm.hashing import blocks, mix, shingle_hashes, span_hashes, words
+from velocast.llm.hashing import blocks, shingle_hashes, span_hashes, words
 
 EXACT_LANES = 4
 LIKENESS_LANES = 256
@@ -35,11 +35,12 @@ def paragraph_sums(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     begins = np.sort(np.concatenate([offsets[:-1], breaks + 1]), kind="stable")
     ends = np.sort(np.concatenate([offsets[1:], breaks]), kind="stable")
     owner = np.repeat(np.arange(n), np.diff(np.searchsorted(breaks, offsets)) + 1)
-    hashes = span_hashes(data, begins, ends)
-    exact = np.zeros((n, EXACT_LANES), dtype=np.uint64)
-    first = np.searchsorted(owner, np.arange(n))
-    for lane in range(EXACT_LANES):
-        exact[:, lane] = np.add.reduceat(mix(hashes + np.uint64(2 * lane + 1)), first)
+    raw = data.tobytes()
+    digests = [
+        hashlib.blake2b(raw[a:b], digest_size=8 * EXACT_LANES).digest() for a, b in zip(begins.tolist(), ends.tolist())
+    ]
+    lanes = np.frombuffer(b"".join(digests), "<u8").reshape(-1, EXACT_LANES)
+    exact = np.add.reduceat(lanes, np.searchsorted(owner, np.arange(n)), axis=0)
 
     starts, stops, _ = words(data, offsets)
     paragraph_words = np.append(np.searchsorted(starts, begins), len(starts))

@@ -121,6 +121,14 @@ def shingle_hashes(word_hashes: np.ndarray, first_word: np.ndarray, size: int) -
     return mix(out), first_run
 
 
+def character_span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the code points in each span."""
+    up, down = _powers(max(BLOCK_BYTES, len(codes) + 1))
+    total = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(codes * up[: len(codes)], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """Lower-cased code point of every letter, and a space for every other character."""
