@@ -1,12 +1,12 @@
 import datetime as dt
 import os
 import tempfile
-
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import functions as F
 
 from velocast.plans.export import read_csv_back, write_csv
-from velocast.sources.tables import read_table, write_table
+from velocast.sources.tables import outdated_files, read_table, write_shards, write_table
 from velocast.streaming import rentals
 
 
@@ -19,6 +19,30 @@ def test_versions_replace_without_deleting(spark):
     assert read_table(spark, path, v1).count() == 3
 
 
+def _remove(files):
+    for r in files.collect():
+        os.remove(unquote(urlparse(r.file).path))
+
+
+def test_outdated_files_can_be_removed(spark, tmp_path):
+    """Readers of the newest two versions see the same rows before and after."""
+    path = f"{tmp_path}/whole"
+    versions = [write_table(spark.range(n), path) for n in (3, 4, 5, 6)]
+    _remove(outdated_files(spark, path, keep=2))
+    assert [read_table(spark, path, v).count() for v in versions[2:]] == [5, 6]
+    assert outdated_files(spark, path, keep=2).count() == 0
+
+    path, shard = f"{tmp_path}/sharded", F.concat(F.lit("part "), F.col("id") % 3)
+    write_table(spark.range(30), path, shard=shard)
+    for n in (60, 90):
+        write_shards(spark.range(n).where("id % 3 = 1"), path, shard)
+    before = sorted(read_table(spark, path).collect())
+    outdated = outdated_files(spark, path)
+    assert outdated.select("table_version").distinct().count() == 2
+    _remove(outdated)
+    assert sorted(read_table(spark, path).collect()) == before and len(before) == 50
+
+
 def test_csv_round_trip_of_awkward_text(spark):
     # Made-up strings that stress quoting: separators, quotes, line breaks, non-ASCII, empty vs null.
     texts = ['a, b', 'say "hi"', "two\nlines", "Fête — été", "", None, "\\N", "\\\\N", "\\"]

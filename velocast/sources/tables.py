@@ -22,7 +22,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 VERSION_COLUMN = "table_version"
@@ -133,6 +133,26 @@ def read_table(
     )
 
 
+def outdated_files(spark: SparkSession, path: str, keep: int = 1) -> DataFrame:
+    """Files that no reader of the newest ``keep`` versions needs: ``(table_version, file)``.
+
+    A sharded table keeps the newest ``keep`` versions of every shard.  Nothing is deleted here:
+    the table's owner removes the files once no reader of an older version is left.  Files of
+    writes that are not committed are never listed, as these may still be running.
+    """
+    if keep < 1:
+        raise ValueError("keep at least one version")
+    age = F.row_number().over(Window.partitionBy(SHARD_COLUMN).orderBy(F.desc(VERSION_COLUMN)))
+    old = commits(spark, path).distinct().withColumn("age", age).where(F.col("age") > keep)
+    if not old.head(1):
+        return spark.createDataFrame([], f"{VERSION_COLUMN} string, file string")
+    keys = [VERSION_COLUMN] + [SHARD_COLUMN] * is_sharded(spark, path)
+    files = spark.read.parquet(path).select(
+        *(F.col(k).cast("string").alias(k) for k in keys), F.col("_metadata.file_path").alias("file")
+    )
+    return files.join(old.select(keys), keys, "left_semi").select(VERSION_COLUMN, "file").distinct()
+
+
 def write_and_reload(df: DataFrame, path: str, shard: Column | None = None) -> DataFrame:
     """Write ``df`` as a new version and return the table's rows as of that version."""
     version = write_table(df, path, shard=shard)
