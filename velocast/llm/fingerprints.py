@@ -5,8 +5,9 @@ lane modulo a power of two.  So the order of paragraphs doesn't matter, and a pa
 inserted or deleted by adding or subtracting its vector, without the rest of the text.
 
 The vector has two parts.  ``EXACT_LANES`` 64-bit lanes are the BLAKE2 digest of the whole
-paragraph: they tell equal multisets from different ones.  ``LIKENESS_LANES`` 16-bit lanes hold a signed count of
-the paragraph's three-word runs: the distance of two sums measures how many runs differ.
+paragraph: they tell equal multisets from different ones.  ``LIKENESS_LANES`` 16-bit lanes hold
+a signed count of the paragraph's three-word runs: the distance of two sums measures how many
+runs differ.
 """
 
 from __future__ import annotations
