@@ -55,6 +55,7 @@ def test_month_ranges_merge_consecutive_months():
 
 def test_rollup_combines_map_side(spark, sf0001):
     plan = _plan(features.hourly_by_location(spark, sf0001))
-    # partial aggregation before each of the two exchanges
+    # rows are dealt out by their keys before each of the two groupings
     assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("REPARTITION_BY_NUM") == 2
     assert plan.count("HashAggregate") == 4

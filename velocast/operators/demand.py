@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocast.functions.time import floor_hour
+from velocast.operators.dealing import deal_by_keys
 
 SOURCE_FLAG = "rental_type_direct"
 
@@ -37,18 +38,21 @@ def hourly_by_location(events: DataFrame) -> DataFrame:
 
     ``events`` are tagged events (``union_sources``).  A null station forms its own group and
     a null user counts as one distinct user.  The distinct count is done as two grouped
-    aggregations - first by (hour, station, user), then by (hour, station) - so both stages
-    combine map-side and a hot station or hour is spread over users before the final merge.
+    aggregations - first by (hour, station, user), then by (hour, station) - so a hot station
+    or hour is spread over users before the final merge.  Few rows share their keys, so they
+    are dealt out before each grouping: combining them earlier would save little and hold a
+    whole file split in memory.  The events are counted first, to bound the rows of each task.
     """
+    rows, group = events.count(), ["datetime_hour", "location_id"]
     per_user = (
-        prepare_events(events)
-        .groupBy("datetime_hour", "location_id", "user_id")
+        deal_by_keys(prepare_events(events), rows, *group, "user_id")
+        .groupBy(*group, "user_id")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(F.col(SOURCE_FLAG) == 1).alias("n_direct"),
         )
     )
-    return per_user.groupBy("datetime_hour", "location_id").agg(
+    return deal_by_keys(per_user, rows, *group).groupBy(*group).agg(
         F.sum("n").alias("rental_count"),
         F.sum("n_direct").alias("direct_rentals"),
         (F.sum("n") - F.sum("n_direct")).alias("registered_rentals"),
