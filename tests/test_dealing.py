@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from velocast.operators import dealing, demand
+from velocast.plans import forecast
 
 EVENTS = "datetime timestamp_ntz, location_id long, user_id long, rental_type_direct int"
 
@@ -32,3 +33,15 @@ def test_rollup_bounds_the_events_of_a_task(spark, monkeypatch):
     assert len(shuffles) == 2 and all(", 30)" in shuffle for shuffle in shuffles)
     got = {r.location_id: (r.rental_count, r.direct_rentals, r.unique_users) for r in hourly.collect()}
     assert got == {None: (200, 100, 50), 1: (200, 100, 50), 2: (200, 100, 50)}
+
+
+def test_station_hours_bound_the_hours_of_a_task(spark, monkeypatch):
+    monkeypatch.setattr(dealing.deal_by_keys, "__kwdefaults__", {"rows_per_task": 100})
+    counts = spark.createDataFrame(
+        [(s, dt.datetime(2012, 1, 1, 8), 2) for s in range(4)], "location_id long, datetime_hour timestamp_ntz, rentals long"
+    )
+    hours = forecast.station_hours(counts, dt.date(2012, 1, 1), dt.date(2012, 1, 3))
+    (shuffle,) = _dealt(hours)
+    # 4 stations, 30 days of 24 hours
+    assert ", 29)" in shuffle
+    assert hours.count() == 4 * 48 and hours.agg(F.sum("rentals")).first()[0] == 8

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from velocast.functions.numeric import nan_to_null
 from velocast.operators import demand, enrich, weather
 from velocast.operators.broadcast import bounded_broadcast
+from velocast.operators.dealing import deal_by_keys
 from velocast.operators.training import INTERCEPT, LinearModel
 from velocast.plans import ingest
 from velocast.plans.regression import REGRESSION_FEATURES
@@ -37,7 +38,8 @@ def _clock(time: dt.date | dt.datetime) -> Column:
 def hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(location_id, datetime_hour, rentals)`` of all events with a station, written once."""
     events = demand.with_hour(ingest.tagged_rentals(spark, data_dir).where("location_id is not null"))
-    counts = events.groupBy("location_id", "datetime_hour").agg(F.count("*").alias("rentals"))
+    keys = ["location_id", "datetime_hour"]
+    counts = deal_by_keys(events.select(keys), events.count(), *keys).groupBy(keys).agg(F.count("*").alias("rentals"))
     return write_and_reload(counts.where("datetime_hour is not null"), scratch_path(spark, "hourly_counts"))
 
 
@@ -55,11 +57,11 @@ def station_hours(counts: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
         "location_id", "since", F.explode(hours).alias("datetime_hour"), F.lit(0).cast("long").alias("rentals")
     )
     seen = counts.where(F.col("datetime_hour") < _clock(end)).withColumn("since", F.lit(None).cast("date"))
+    both = empty.unionByName(seen).withColumn("hour", F.hour("datetime_hour"))
+    n_hours = ((end - first).days + HISTORY_DAYS) * 24
     # One shuffle serves both the sum and the window: a station's same hour of all days.
     series = (
-        empty.unionByName(seen)
-        .withColumn("hour", F.hour("datetime_hour"))
-        .repartition("location_id", "hour")
+        deal_by_keys(both, stations.count() * n_hours, "location_id", "hour")
         .groupBy("location_id", "hour", "datetime_hour")
         .agg(F.max("since").alias("since"), F.sum("rentals").alias("rentals"))
     )
