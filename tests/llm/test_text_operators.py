@@ -5,9 +5,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from velocast.llm.host_trust import judge_urls
 from velocast.llm.language import UNKNOWN, fit_language_model, identify_language
 from velocast.llm.mixing import mix_sources
 from velocast.llm.near_duplicates import _blocks, _groups, drop_near_duplicates, near_duplicates
-from velocast.llm.packing import _numbered_copies, pack_documents
+from velocast.llm.packing import _numbered_copies, _pack_shard, _Vocabulary, pack_documents
 from velocast.llm.quality import fit_quality, quality_score, text_statistics
 from velocast.llm.ranked_search import search
 from velocast.llm.toxicity import fit_toxicity, toxicity
@@ -369,3 +371,17 @@ def test_blocked_hosts_leave_their_siblings_alone(spark):
 
 def test_checksums_of_pieces(spark):
     assert spark.range(1).select(F.crc32(F.lit(b"\x01\x00\x00\x00")).alias("c")).first().c == zlib.crc32(b"\x01\x00\x00\x00")
+
+
+def test_packing_long_texts_takes_little_memory():
+    texts = pa.table({"doc_id": range(40), "text": [prose(i, 20_000) for i in range(40)]})
+    nothing = _Vocabulary(np.zeros(0, np.uint64), np.zeros(0, np.int32), 1, 40, 20_000.0)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tracemalloc.start()
+    try:
+        packed = _pack_shard(0, texts, path, 2048, 1, nothing)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(set(packed["doc_id"].to_pylist())) == 40
+    assert most < 6 * texts.nbytes
