@@ -10,7 +10,7 @@ from velocast.plans import exploration, features, ingest, passengers, regression
 from velocast.plans.upsert import upsert_feature_table
 from velocast.session import scratch_path
 from velocast.sources.readers import InvalidRows
-from velocast.sources.tables import write_table
+from velocast.sources.tables import read_table, write_table
 
 
 def test_report_jobs_return_rows(spark, sf0001):
@@ -58,3 +58,22 @@ def test_repeated_upsert_changes_nothing(spark, sf0001):
     for _ in range(2):
         got = upsert_feature_table(spark, path, events, late, *sides).select(*want.columns)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_upsert_reads_arrivals_once(spark, sf0001):
+    events = ingest.tagged_rentals(spark, sf0001).where("datetime < timestamp_ntz'2011-02-01'")
+    sides = ingest.weather_readings(spark, sf0001), ingest.holidays(spark, sf0001)
+    path = scratch_path(spark, "upsert")
+    write_table(features.build_ml_ready(events, *sides), path, shard=month_key("datetime_hour"))
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    late = events.where("id % 3 = 0").select("datetime", "location_id")
+    upsert_feature_table(spark, path, events, late.mapInArrow(count, late.schema), *sides).collect()
+    assert read.value == late.count() > 0
+    before = read_table(spark, path).count()
+    assert upsert_feature_table(spark, path, events, late.limit(0), *sides).count() == before

@@ -11,6 +11,7 @@ from velocast.functions.time import floor_hour
 from velocast.operators.broadcast import bounded_broadcast
 from velocast.operators.merge import replace_groups, touched_groups, touched_months
 from velocast.plans.features import build_ml_ready
+from velocast.session import scratch_path
 from velocast.sources.tables import read_table
 
 
@@ -32,7 +33,11 @@ def upsert_feature_table(
     shard=month_key("datetime_hour"))``) gets new versions only for the months touched, so a
     merge rewrites those months and nothing else; an unsharded table is rewritten whole.
     """
+    # Several steps need the touched groups: written once, they are not found anew from all arrivals.
     touched = touched_groups(arrived.withColumn("datetime_hour", floor_hour("datetime")))
+    touched_path = scratch_path(spark, "touched_groups")
+    touched.write.parquet(touched_path)
+    touched = spark.read.schema(touched.schema).parquet(touched_path)
     months = sorted(touched_months(touched))
     current = read_table(spark, table_path)
     if not months:
