@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from velocast.operators import dealing, demand
+from velocast.operators import dealing, demand, profiling
 from velocast.plans import forecast
 
 EVENTS = "datetime timestamp_ntz, location_id long, user_id long, rental_type_direct int"
@@ -45,3 +45,15 @@ def test_station_hours_bound_the_hours_of_a_task(spark, monkeypatch):
     # 4 stations, 30 days of 24 hours
     assert ", 29)" in shuffle
     assert hours.count() == 4 * 48 and hours.agg(F.sum("rentals")).first()[0] == 8
+
+
+def test_quality_summary_bounds_the_rows_of_a_task(spark, monkeypatch):
+    monkeypatch.setattr(dealing.deal_by_keys, "__kwdefaults__", {"rows_per_task": 20})
+    rows = [(i, i / 7, None) for i in range(300)] + [(-1, 0.0, "a"), (-1, -0.0, "a")] * 100 + [(-2, float("nan"), None)] * 100
+    summary = profiling.quality_summary(spark.createDataFrame(rows, "id long, measure double, note string"), "t")
+    (shuffle,) = _dealt(summary)
+    assert ", 30)" in shuffle
+    # no further shuffle into a fixed number of partitions
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert summary.first()[1:] == (600, 3, 500, 300, 298)

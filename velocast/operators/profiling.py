@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from velocast.functions.numeric import is_missing, nan_to_null
+from velocast.operators.dealing import deal_by_keys
 from velocast.operators.ordered import running_totals
 from velocast.session import shared_dir
 
@@ -42,16 +43,20 @@ def null_counts(df: DataFrame, dataset: str) -> DataFrame:
 def quality_summary(df: DataFrame, dataset: str) -> DataFrame:
     """One row: rows, columns, missing cells and both duplicate counts.
 
-    Identical rows compare all columns with null equal to null.  One shuffle: rows are
-    grouped by their full contents (map-side combined, so a huge group of copies collapses
-    before the exchange), then the groups are summed.  ``duplicate_members`` counts every
-    row of a group of two or more, ``duplicate_extras`` the rows beyond the first.
+    Identical rows compare all columns with null equal to null.  ``duplicate_members`` counts
+    every row of a group of two or more, ``duplicate_extras`` the rows beyond the first.
+
+    Rows are grouped by their full contents after one shuffle by a hash of them; they are
+    counted first, to bound the different rows that a task holds.  A huge group of copies
+    meets in one task, which holds a single row for it.
     """
     floating = _floating(df)
     missing_in_row = sum(
         (is_missing(c, c in floating).cast("long") for c in df.columns), F.lit(0).cast("long")
     )
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).withColumn("_miss", missing_in_row)
+    # Grouping by the hash as well keeps the rows where they were dealt.
+    hashed = deal_by_keys(df.withColumn("_hash", F.xxhash64(*df.columns)), df.count(), "_hash")
+    groups = hashed.groupBy("_hash", *df.columns).agg(F.count(F.lit(1)).alias("_n")).withColumn("_miss", missing_in_row)
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
         F.coalesce(F.sum(F.col("_n") * F.col("_miss")), F.lit(0)).cast("bigint").alias("missing_cells"),
