@@ -77,3 +77,41 @@ def test_upsert_reads_arrivals_once(spark, sf0001):
     assert read.value == late.count() > 0
     before = read_table(spark, path).count()
     assert upsert_feature_table(spark, path, events, late.limit(0), *sides).count() == before
+
+
+def test_upsert_reads_history_once(spark, sf0001):
+    events = ingest.tagged_rentals(spark, sf0001).where("datetime < timestamp_ntz'2011-02-01'")
+    early, late = events.where("id % 3 > 0"), events.where("id % 3 = 0")
+    sides = ingest.weather_readings(spark, sf0001), ingest.holidays(spark, sf0001)
+    path = scratch_path(spark, "upsert")
+    write_table(features.build_ml_ready(early, *sides), path, shard=month_key("datetime_hour"))
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    upsert_feature_table(spark, path, events.mapInArrow(count, events.schema), late, *sides).collect()
+    assert read.value == events.count() > 0
+
+
+def test_upsert_bounds_the_rentals_of_a_task(spark, monkeypatch):
+    """Repeated rentals, null stations and null users: all count towards the partitions, and none is lost."""
+    at = [dt.datetime(2011, 1, 31, 23, 5), dt.datetime(2011, 2, 1, 0, 5)]
+    columns = "id long, datetime timestamp_ntz, user_id long, location_id long, rental_type_direct int"
+    early = spark.createDataFrame([(i % 50, at[i % 2], i % 7 or None, i % 3 or None, 0) for i in range(300)], columns)
+    late = spark.createDataFrame([(100, at[1], None, None, 1)] * 2, columns)
+    readings = spark.createDataFrame([], "datetime_hour timestamp_ntz, id long, temperature_c double, "
+                                     "perceived_temperature_c double, humidity double, windspeed_kmh double, conditions string")
+    sides = readings, spark.createDataFrame([], "id long, date date, holiday string")
+    path = scratch_path(spark, "upsert")
+    write_table(features.build_ml_ready(early, *sides), path, shard=month_key("datetime_hour"))
+    rows, deal = [], demand.deal_by_keys
+    monkeypatch.setattr(demand, "deal_by_keys", lambda df, n, *keys: rows.append(n) or deal(df, n, *keys))
+    history = early.unionByName(late)
+    got = upsert_feature_table(spark, path, history, late, *sides)
+    touched = history.where("location_id is null and datetime >= timestamp_ntz'2011-02-01'").count()
+    assert rows == [touched, touched]
+    want = features.build_ml_ready(history, *sides)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

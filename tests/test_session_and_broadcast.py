@@ -1,4 +1,5 @@
 from velocast.operators.broadcast import bounded_broadcast
+from velocast.operators.ordered import running_totals
 from velocast.session import scratch_path, shared_dir
 
 
@@ -24,3 +25,23 @@ def test_shared_folder_comes_from_the_session(spark):
     assert folder == spark.sparkContext.getCheckpointDir().rstrip("/")
     a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert a != b and a.startswith(folder)
+
+
+def test_known_sizes_are_not_counted(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(10).mapInArrow(count, "id long")
+    bounded_broadcast(rows, rows=10)
+    assert read.value == 0
+    bounded_broadcast(rows)
+    assert read.value > 0
+    # a pass for the limits, one for the totals of the ranges, one for the result
+    read.value = 0
+    totals = running_totals(rows, "id", ["id"]).select("id", "cum_id").collect()
+    assert sorted(map(tuple, totals)) == [(i, i * (i + 1) // 2) for i in range(10)]
+    assert read.value == 30

@@ -169,6 +169,22 @@ def test_one_large_shard_is_written_by_several_tasks(spark):
     assert len(read_table(spark, path).inputFiles()) > 1
 
 
+def test_sharded_write_computes_rows_once(spark):
+    path = f"{tempfile.mkdtemp(prefix='velocast-test-')}/t"
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([("2011-01", 1), ("2011-01", 1), (None, 2), ("2011-02", None)], "d string, v long")
+    write_table(rows.mapInArrow(count, rows.schema), path, shard=F.col("d"))
+    assert made.value == 4
+    got = read_table(spark, path)
+    assert got.count() == 4 and got.exceptAll(rows).count() == 0
+
+
 def test_upsert_keeps_rentals_at_month_ends_in_any_time_zone(spark):
     from velocast.plans.upsert import affected_history
 

@@ -19,23 +19,24 @@ def matches(left: DataFrame, keys: DataFrame, hour: str = "datetime_hour", locat
     return (left[hour] == keys["_k_hour"]) & left[location].eqNullSafe(keys["_k_loc"])
 
 
-def touched_months(touched: DataFrame) -> list[str]:
-    """The ``yyyy-MM`` months of the touched hours (at most one per calendar month)."""
-    return [r["d"] for r in touched.select(month_key("_k_hour").alias("d")).distinct().collect()]
+def touched_months(touched: DataFrame) -> dict[str, int]:
+    """The ``yyyy-MM`` months of the touched hours, each with its number of touched groups."""
+    months = touched.groupBy(month_key("_k_hour").alias("d")).agg(F.count(F.lit(1)).alias("n"))
+    return {r["d"]: r["n"] for r in months.collect()}
 
 
 def replace_groups(
-    spark: SparkSession, path: str, current: DataFrame, touched: DataFrame, recomputed: DataFrame
+    spark: SparkSession, path: str, current: DataFrame, touched: DataFrame, recomputed: DataFrame, months: list[str]
 ) -> DataFrame:
     """Commit the table with the ``touched`` (hour, station) groups replaced by ``recomputed``.
 
-    ``current`` is the table's newest version and ``touched`` a small (broadcast) key table.
+    ``current`` is the table's newest version, ``touched`` a small (broadcast) key table and
+    ``months`` are the months of its hours.
     For a table sharded by month only the touched months are read (a partition filter) and get
     new shard versions, so the cost follows the change; an unsharded table gets a whole new
     version.  Returns the newest rows of the table.
     """
     if is_sharded(spark, path):
-        months = touched_months(touched)
         in_months = read_table(spark, path, shards=months)
         kept = in_months.join(touched, matches(in_months, touched), "left_anti")
         write_shards(kept.unionByName(recomputed), path, month_key("datetime_hour"))

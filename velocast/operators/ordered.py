@@ -98,7 +98,9 @@ def running_totals(
 
     within = Window.partitionBy(*group_cols, _RANGE).orderBy(*order)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = ranged.join(bounded_broadcast(offsets), on=[*group_cols, _RANGE], how="inner")
+    # Without groups there is one offset a range: no need to total the ranges once more to count them.
+    most = None if group_cols else ranges if cuts is None else len(cuts) + 1
+    out = ranged.join(bounded_broadcast(offsets, rows=most), on=[*group_cols, _RANGE], how="inner")
     out = out.withColumns(
         {f"cum_{c}": F.col(f"_off_{c}") + F.sum(c).over(running) for c in sum_cols}
     )
