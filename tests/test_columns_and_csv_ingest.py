@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from velocast.operators import columns, demand, weather
 from velocast.plans import features, ingest
 from velocast.sources.readers import SchemaMismatch, check_schema
-from velocast.sources.schemas import RENTALS
+from velocast.sources.schemas import INPUTS, RENTALS
 
 
 def test_column_helpers(spark):
@@ -49,3 +49,48 @@ def test_csv_inputs_give_the_same_feature_table(spark, sf0001):
         ingest.tagged_rentals(spark, sf0001), ingest.weather_readings(spark, sf0001), ingest.holidays(spark, sf0001)
     )
     assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0
+
+
+def test_csv_rentals_are_read_once(spark, monkeypatch):
+    """Repeated rentals, no station, no user, an unreadable reading time: all invented for this test."""
+    folder = tempfile.mkdtemp(prefix="velocast-csv-")
+    texts = {
+        "direct_rentals": "id,datetime,user_id,location_id\n1,2012-01-01 08:10:00,,3\n1,2012-01-01 08:10:00,,3\n",
+        "registered_rentals": "id,datetime,user_id,location_id\n7,2012-01-01 08:20:00,5,\n",
+        "weather": ",".join(f.name for f in INPUTS["weather"].fields) + "\n",
+        "holidays": ",".join(f.name for f in INPUTS["holidays"].fields) + "\n",
+    }
+    cells = {"id": "1", "datetime": "2012-01-01 08:00:00", "temperature_c": "4.5"}
+    texts["weather"] += ",".join(cells.get(f.name, "") for f in INPUTS["weather"].fields) + "\n"
+    texts["weather"] += ",".join({**cells, "datetime": "NA"}.get(f.name, "") for f in INPUTS["weather"].fields) + "\n"
+    for name, text in texts.items():
+        with open(f"{folder}/{name}.csv", "w") as f:
+            f.write(text)
+    read = {name: spark.sparkContext.accumulator(0) for name in texts}
+    read_input_csv = ingest.read_input_csv
+
+    def counted(spark, path, name):
+        def count(batches, rows=read[name]):
+            for batch in batches:
+                rows.add(batch.num_rows)
+                yield batch
+
+        df = read_input_csv(spark, path, name)
+        return df.mapInArrow(count, df.schema)
+
+    monkeypatch.setattr(ingest, "read_input_csv", counted)
+    rows = features.ml_ready_from_csv(spark, folder, output_root=f"{folder}/tables").collect()
+    got = {(r.location_id, r.rental_count, r.unique_users, r.temperature_c, r.is_holiday) for r in rows}
+    assert len(rows) == 2 and got == {(3, 2, 1, 4.5, 0), (None, 1, 1, 4.5, 0)}
+    assert read["direct_rentals"].value == 2 and read["registered_rentals"].value == 1
+    # its quality counts, its quarantine and its hourly rollup
+    assert read["weather"].value == 3 * 2
+
+
+def test_size_of_csv_files_bounds_their_rentals(spark):
+    folder = tempfile.mkdtemp(prefix="velocast-csv-")
+    rentals = spark.range(1000).selectExpr("id", "'2012-01-01 08:10:00' datetime", "'' user_id", "'' location_id")
+    rentals.write.csv(f"{folder}/plain.csv", header=True, emptyValue="")
+    rentals.write.csv(f"{folder}/packed.csv", header=True, emptyValue="", compression="gzip")
+    assert 1000 <= ingest.most_csv_rentals(spark, [f"{folder}/plain.csv"]) < 1500
+    assert ingest.most_csv_rentals(spark, [f"{folder}/plain.csv", f"{folder}/packed.csv"]) is None

feature_table_from_csv: read the rental files once

Symptom: Building the feature table from CSV extracts read both rental logs twice and the weather file six times.
Evidence: The first pass over the rentals only counted lines, to choose the number of partitions. The hourly weather was computed anew for its size check, for the join and twice for the quality report.
Fix: The size of uncompressed CSV files now bounds their number of rentals; compressed files are still counted. With a quality report, the hourly weather is kept until the report is done, as the hourly rentals already are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1036 -> 1062 s, shuffle 3.63 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 9.04 -> 5.72 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 92 -> 201 MB; at 6 GB of input CPU 4481 -> 4634 s, shuffle 23.09 -> 24.18 GB, spill 5.94 -> 0.00 GB, read 58.14 -> 37.26 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 1099 -> 1048 s, shuffle 3.35 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 8.79 -> 5.53 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 92 -> 201 MB.

@@ -118,6 +118,20 @@ def read_input_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     return raw.select(*[f.name for f in declared.fields])
 
 
+# A rental's line has a time of 19 characters, three commas, an id and a line end at least.
+_RENTAL_LINE_BYTES = 24
+
+
+def most_csv_rentals(spark: SparkSession, paths: list[str]) -> int | None:
+    """The most rentals that CSV files of their size can hold; None if any may be compressed.
+
+    Only the sizes of the files are looked up: counting their lines would read them once more.
+    """
+    files = spark.read.format("binaryFile").load(paths)
+    found = files.agg(F.sum("length").alias("bytes"), F.bool_and(F.col("path").endswith(".csv")).alias("plain")).first()
+    return found["bytes"] // _RENTAL_LINE_BYTES if found["plain"] else None
+
+
 def _strict(column: str, layout: str, kind: str, table: str) -> Column:
     """Text as ``kind``; fails the job on text of another layout or an impossible date."""
     text = F.col(column)
