@@ -51,7 +51,8 @@ def test_csv_inputs_give_the_same_feature_table(spark, sf0001):
     assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0
 
 
-def test_csv_rentals_are_read_once(spark, monkeypatch):
+@pytest.mark.parametrize("report", [True, False])
+def test_csv_rentals_are_read_once(spark, monkeypatch, report):
     """Repeated rentals, no station, no user, an unreadable reading time: all invented for this test."""
     folder = tempfile.mkdtemp(prefix="velocast-csv-")
     texts = {
@@ -79,7 +80,7 @@ def test_csv_rentals_are_read_once(spark, monkeypatch):
         return df.mapInArrow(count, df.schema)
 
     monkeypatch.setattr(ingest, "read_input_csv", counted)
-    rows = features.ml_ready_from_csv(spark, folder, output_root=f"{folder}/tables").collect()
+    rows = features.ml_ready_from_csv(spark, folder, output_root=f"{folder}/tables", report=report).collect()
     got = {(r.location_id, r.rental_count, r.unique_users, r.temperature_c, r.is_holiday) for r in rows}
     assert len(rows) == 2 and got == {(3, 2, 1, 4.5, 0), (None, 1, 1, 4.5, 0)}
     assert read["direct_rentals"].value == 2 and read["registered_rentals"].value == 1

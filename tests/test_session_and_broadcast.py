@@ -38,8 +38,8 @@ def test_known_sizes_are_not_counted(spark):
     rows = spark.range(10).mapInArrow(count, "id long")
     bounded_broadcast(rows, rows=10)
     assert read.value == 0
-    bounded_broadcast(rows)
-    assert read.value > 0
+    bounded_broadcast(rows, max_rows=10, rows=11)  # may still be few enough
+    assert read.value == 10
     # a pass for the limits, one for the totals of the ranges, one for the result
     read.value = 0
     totals = running_totals(rows, "id", ["id"]).select("id", "cum_id").collect()
